@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.plans import core, reports, stations
+from spokes.plans import analytics, core, quality, reports, stations
 from spokes.plans.models import Models
 from spokes.sinks.tables import store
 from spokes.sources import feed as feed_source
@@ -180,3 +180,156 @@ def station_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate counts and match status per trip station code."""
     return _models(spark, data_dir).match_candidates
+
+
+def ambiguous_match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed stations and names behind every ambiguous match."""
+    m = _models(spark, data_dir)
+    return stations.ambiguous_match_pairs(m.station_aliases, m.feed_names, m.match_candidates)
+
+
+def station_rename_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes printed with several exact names, with first and last sightings."""
+    return stations.station_rename_history(_models(spark, data_dir).station_sightings)
+
+
+def shared_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised names shared by several trip station codes."""
+    m = _models(spark, data_dir)
+    return stations.shared_station_names(m.station_aliases, m.feed_names)
+
+
+def unmatched_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips starting at unmatched or ambiguous stations."""
+    m = _models(spark, data_dir)
+    return stations.unmatched_station_demand(m.fct_trips, m.dim_station)
+
+
+def feed_only_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current feed stations no trip station name matches."""
+    m = _models(spark, data_dir)
+    return stations.feed_only_stations(m.station_aliases, m.stg_stations)
+
+
+def station_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected clusters of codes sharing names or feed candidates."""
+    m = _models(spark, data_dir)
+    return stations.station_alias_clusters(m.station_sightings, m.station_aliases, m.candidate_pairs)
+
+
+def geo_station_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest feed station for each unmatched or ambiguous code."""
+    m = _models(spark, data_dir)
+    return stations.geo_station_crosswalk(m.fct_trips, m.dim_station, m.stg_stations)
+
+
+# ---------------------------------------------------------------- analysis
+
+
+def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip volume and coverage per delivery month and segment."""
+    return analytics.monthly_volume(_models(spark, data_dir).fct_trips)
+
+
+def late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact trips filed under another month than their start."""
+    return analytics.late_trips(_models(spark, data_dir).fct_trips)
+
+
+def conflicting_ride_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride IDs repeated in the fact and the columns that differ."""
+    return analytics.conflicting_ride_ids(_models(spark, data_dir).fct_trips)
+
+
+def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per calendar day and segment, zero days included."""
+    m = _models(spark, data_dir)
+    return analytics.daily_trip_counts(m.fct_trips, m.dim_date)
+
+
+def station_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip measures per start station, hour and segment."""
+    return analytics.station_hourly_demand(_models(spark, data_dir).fct_trips)
+
+
+def station_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin-destination trip counts."""
+    return analytics.station_flows(_models(spark, data_dir).fct_trips)
+
+
+def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily departures, arrivals and net flow per known station."""
+    return analytics.station_net_flow(_models(spark, data_dir).fct_trips)
+
+
+def bike_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bike type mix per delivery month and segment."""
+    return analytics.bike_mix_by_month(_models(spark, data_dir).fct_trips)
+
+
+def trip_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip distance and speed by segment and bike type."""
+    return analytics.trip_distance_profile(_models(spark, data_dir).fct_trips)
+
+
+def staged_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs per staged column and month next to raw NULLs."""
+    return analytics.staged_null_profile(tables.raw_trips(spark, data_dir))
+
+
+def staged_ride_id_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged ride IDs occurring in several rows."""
+    return analytics.staged_ride_id_repeats(_models(spark, data_dir).stg_trips)
+
+
+def duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate duration percentiles per segment and bike type."""
+    return analytics.duration_quantiles(_models(spark, data_dir).fct_trips)
+
+
+def approx_distinct_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct ride IDs per delivery month."""
+    return analytics.approx_distinct_rides(_models(spark, data_dir).stg_trips)
+
+
+# ----------------------------------------------------------------- checks
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of the declared non-null columns."""
+    return quality.check_not_null(_models(spark, data_dir))
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated values of the declared unique columns."""
+    return quality.check_unique(_models(spark, data_dir))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside the allowed sets."""
+    return quality.check_accepted_values(_models(spark, data_dir))
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreign keys without parents."""
+    return quality.check_relationships(_models(spark, data_dir))
+
+
+def check_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated grain keys in the marts."""
+    return quality.check_grain(_models(spark, data_dir))
+
+
+def check_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows breaking the duration rule."""
+    return quality.check_duration(_models(spark, data_dir))
+
+
+def check_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row accounting, returned only on a mismatch."""
+    return quality.check_reconciliation(_models(spark, data_dir))
+
+
+def reconciliation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row accounting from raw to fact, always one row."""
+    return quality.reconciliation_counts(_models(spark, data_dir))

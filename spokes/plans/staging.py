@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokes.functions import (
@@ -15,6 +15,28 @@ from spokes.functions import (
 from spokes.sources.feed import current_station_objects
 
 
+def staged_trip_expressions() -> dict[str, Column]:
+    """Staged column name -> expression over the landed trip columns."""
+    c = F.col
+    return {
+        "ride_id": blank_to_null(c("ride_id")),
+        "rideable_type": blank_to_null(c("rideable_type")),
+        "started_at": parse_wallclock(c("started_at")),
+        "ended_at": parse_wallclock(c("ended_at")),
+        "start_station_name": blank_to_null(c("start_station_name")),
+        "start_station_id": blank_to_null(c("start_station_id")),
+        "end_station_name": blank_to_null(c("end_station_name")),
+        "end_station_id": blank_to_null(c("end_station_id")),
+        "start_latitude": parse_double(c("start_lat")),
+        "start_longitude": parse_double(c("start_lng")),
+        "end_latitude": parse_double(c("end_lat")),
+        "end_longitude": parse_double(c("end_lng")),
+        "member_casual": blank_to_null(c("member_casual")),
+        "source_month": c("source_month"),
+        "source_file": c("source_file"),
+    }
+
+
 def stg_trips(raw_trips: DataFrame) -> DataFrame:
     """One staged row per landed trip row.
 
@@ -23,24 +45,7 @@ def stg_trips(raw_trips: DataFrame) -> DataFrame:
     text is NULL); the four coordinates parse as doubles and take their
     staged names.  Lineage columns are copied.
     """
-    c = F.col
-    return raw_trips.select(
-        blank_to_null(c("ride_id")).alias("ride_id"),
-        blank_to_null(c("rideable_type")).alias("rideable_type"),
-        parse_wallclock(c("started_at")).alias("started_at"),
-        parse_wallclock(c("ended_at")).alias("ended_at"),
-        blank_to_null(c("start_station_name")).alias("start_station_name"),
-        blank_to_null(c("start_station_id")).alias("start_station_id"),
-        blank_to_null(c("end_station_name")).alias("end_station_name"),
-        blank_to_null(c("end_station_id")).alias("end_station_id"),
-        parse_double(c("start_lat")).alias("start_latitude"),
-        parse_double(c("start_lng")).alias("start_longitude"),
-        parse_double(c("end_lat")).alias("end_latitude"),
-        parse_double(c("end_lng")).alias("end_longitude"),
-        blank_to_null(c("member_casual")).alias("member_casual"),
-        c("source_month"),
-        c("source_file"),
-    )
+    return raw_trips.select(*[e.alias(n) for n, e in staged_trip_expressions().items()])
 
 
 def stage_station_objects(raw_stations: DataFrame) -> DataFrame:

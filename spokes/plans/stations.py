@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from spokes.functions import normalize_station_name, station_key
 from spokes.functions.keys import UNKNOWN_STATION_KEY, UNKNOWN_STATION_NAME
 from spokes.operators import latest_by
+from spokes.operators.components import connected_components
+from spokes.operators.nearest import nearest_target
 
 MATCHED = "matched"
 UNMATCHED = "unmatched"
@@ -196,3 +198,150 @@ def dim_station(stg: DataFrame, stg_stations: DataFrame) -> DataFrame:
         "station_key string, historical_station_name string, matching_status string",
     )
     return known.unionByName(unknown, allowMissingColumns=True).select(*DIM_STATION_COLUMNS)
+
+
+def ambiguous_match_pairs(aliases: DataFrame, feed: DataFrame, resolved: DataFrame) -> DataFrame:
+    """For ambiguous codes: each (feed station, normalised name) it matched through."""
+    amb = resolved.where(F.col("matching_status") == AMBIGUOUS).select(
+        ID, F.col("gbfs_candidate_count").alias("candidate_count")
+    )
+    pairs = (
+        aliases.select(ID, "normalized_name")
+        .join(feed.where(F.col("gbfs_station_id").isNotNull()).select("normalized_name", "gbfs_station_id"), "normalized_name")
+        .distinct()
+    )
+    return pairs.join(amb, ID).select(ID, "gbfs_station_id", "normalized_name", "candidate_count")
+
+
+def station_rename_history(per_name: DataFrame) -> DataFrame:
+    """Codes printed with several exact names: each name's first and last sighting."""
+    named = per_name.where(F.col(NAME).isNotNull())
+    counts = named.groupBy(ID).agg(F.count(F.lit(1)).cast("long").alias("name_count"))
+    return (
+        named.join(counts.where(F.col("name_count") >= 2), ID)
+        .select(
+            ID,
+            NAME,
+            "first_observed_at",
+            "last_observed_at",
+            F.col("observations").cast("long").alias("observations"),
+            "name_count",
+        )
+    )
+
+
+def shared_station_names(aliases: DataFrame, feed: DataFrame) -> DataFrame:
+    """Normalised names used by two or more trip station codes, with feed station counts."""
+    shared = (
+        aliases.groupBy("normalized_name")
+        .agg(
+            F.array_sort(F.collect_set(ID)).alias("station_ids"),
+            F.count_distinct(ID).cast("long").alias("id_count"),
+        )
+        .where(F.col("id_count") >= 2)
+    )
+    feed_counts = feed.where(F.col("gbfs_station_id").isNotNull()).groupBy("normalized_name").agg(
+        F.count_distinct("gbfs_station_id").cast("long").alias("feed_station_count")
+    )
+    return shared.join(feed_counts, "normalized_name", "left").select(
+        "normalized_name",
+        "station_ids",
+        "id_count",
+        F.coalesce("feed_station_count", F.lit(0)).cast("long").alias("feed_station_count"),
+    )
+
+
+def unmatched_station_demand(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Fact trips starting at codes the feed left unmatched or ambiguous."""
+    status = dim.groupBy("station_key").agg(
+        F.min("matching_status").alias("matching_status"),
+        F.min("historical_station_name").alias("historical_station_name"),
+    )
+    starts = fact.groupBy(F.col("start_station_key").alias("station_key")).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.count("valid_duration_seconds").alias("valid_duration_trip_count"),
+    )
+    known_starts = starts.where(F.col("station_key") != UNKNOWN_STATION_KEY).agg(F.sum("trip_count"))
+    return (
+        starts.join(status.where(F.col("matching_status").isin(UNMATCHED, AMBIGUOUS)), "station_key")
+        .select(
+            "station_key",
+            "historical_station_name",
+            "matching_status",
+            F.col("trip_count").cast("long").alias("trip_count"),
+            F.col("valid_duration_trip_count").cast("long").alias("valid_duration_trip_count"),
+            (F.col("trip_count") / known_starts.scalar()).alias("share_of_known_starts"),
+        )
+    )
+
+
+def feed_only_stations(aliases: DataFrame, stg_stations: DataFrame) -> DataFrame:
+    """Named feed stations whose normalised name matches no trip station alias."""
+    feed = stg_stations.where(F.col("station_name").isNotNull()).withColumn(
+        "normalized_name", normalize_station_name(F.col("station_name"))
+    )
+    used = aliases.select("normalized_name").distinct()
+    return feed.join(used, "normalized_name", "left_anti").select(
+        "station_id", "station_name", "capacity", "latitude", "longitude"
+    )
+
+
+def station_alias_clusters(per_name: DataFrame, aliases: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Codes linked through a shared normalised name or feed candidate, as clusters.
+
+    Nothing is merged; each code gets the smallest code of its connected
+    component as ``cluster_id``.
+    """
+    nodes = station_ids(per_name).select(F.col(ID).alias("node"))
+    by_name = aliases.select(F.col(ID).alias("node"), F.concat(F.lit("name:"), "normalized_name").alias("hub"))
+    by_feed = candidates.where(F.col("gbfs_station_id").isNotNull()).select(
+        F.col(ID).alias("node"), F.concat(F.lit("feed:"), "gbfs_station_id").alias("hub")
+    )
+    comp = connected_components(nodes, by_name.unionByName(by_feed))
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
+    return comp.join(sizes, "component").select(
+        F.col("node").alias(ID), F.col("component").alias("cluster_id"), "cluster_size"
+    )
+
+
+def geo_station_crosswalk(fact: DataFrame, dim: DataFrame, stg_stations: DataFrame) -> DataFrame:
+    """Nearest current feed station for each unmatched or ambiguous code with a position.
+
+    A code's position is the mean start coordinate of its fact trips.
+    """
+    positions = (
+        fact.where(F.col("start_latitude").isNotNull() & F.col("start_longitude").isNotNull())
+        .groupBy(F.col("start_station_key").alias("station_key"))
+        .agg(F.avg("start_latitude").alias("lat"), F.avg("start_longitude").alias("lon"))
+    )
+    review = (
+        dim.where(F.col("matching_status").isin(UNMATCHED, AMBIGUOUS))
+        .groupBy("station_key")
+        .agg(F.min(ID).alias(ID), F.min("matching_status").alias("matching_status"))
+        .join(positions, "station_key")
+    )
+    targets = stg_stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        F.col("station_id").alias("gbfs_station_id"),
+        F.col("latitude").alias("lat"),
+        F.col("longitude").alias("lon"),
+    )
+    near = nearest_target(
+        review.select(F.col("station_key").alias("point_id"), "lat", "lon"),
+        targets,
+        target_id="gbfs_station_id",
+    )
+    names = stg_stations.groupBy(F.col("station_id").alias("gbfs_station_id")).agg(
+        F.min("station_name").alias("gbfs_station_name")
+    )
+    return (
+        review.join(near.withColumnRenamed("point_id", "station_key"), "station_key")
+        .join(names, "gbfs_station_id", "left")
+        .select(
+            ID,
+            "matching_status",
+            "gbfs_station_id",
+            "gbfs_station_name",
+            "distance_m",
+            (F.col("distance_m") <= 100).alias("within_100m"),
+        )
+    )
