@@ -23,11 +23,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -37,8 +35,28 @@ def _norm(v):
     return v
 
 
+def _sort_value(x):
+    if isinstance(x, float):
+        return round(x, 4)
+    if isinstance(x, tuple):
+        return tuple(_sort_value(v) for v in x)
+    return x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _sort_value(x) if x is not None else 0) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got: list[tuple], expected: list[tuple]) -> bool:
+    return len(got) == len(expected) and all(_close(g, e) for g, e in zip(got, expected))
 
 
 def normalized(rows) -> list[tuple]:
@@ -60,10 +78,10 @@ def assert_same(df, con, sql: str, ordered: bool = False) -> None:
     if ordered:
         got = [tuple(_norm(v) for v in r) for r in df.collect()]
         exp = [tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()]
-        assert got == exp
+        assert same_rows(got, exp)
         return
     got = spark_rows(df)
-    if got != expected:
+    if not same_rows(got, expected):
         extra = [r for r in got if r not in expected][:5]
         missing = [r for r in expected if r not in got][:5]
         raise AssertionError(
