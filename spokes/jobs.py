@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.plans import analytics, core, quality, reports, stations
+from spokes.plans import analytics, core, feed_history, quality, reports, stations
 from spokes.plans.models import Models
 from spokes.sinks.tables import store
+from spokes.sources import archives
 from spokes.sources import feed as feed_source
 from spokes.sources import months as month_source
 from spokes.sources import tables
@@ -333,3 +334,39 @@ def check_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconciliation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row accounting from raw to fact, always one row."""
     return quality.reconciliation_counts(_models(spark, data_dir))
+
+
+# ------------------------------------------------------------- deliveries
+
+
+def delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every delivered archive: readable, one CSV, all 13 columns."""
+    return archives.delivery_check(tables.trip_deliveries(spark, data_dir))
+
+
+def archive_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text trip rows of every good archive, stamped with month and archive name."""
+    return archives.archive_trip_rows(tables.trip_deliveries(spark, data_dir))
+
+
+def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct CSV header layouts across delivered archives."""
+    return archives.header_layouts(archives.inspect_deliveries(tables.trip_deliveries(spark, data_dir)))
+
+
+def delivery_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, digest and identical twin of every delivered archive."""
+    return archives.delivery_checksums(tables.trip_deliveries(spark, data_dir))
+
+
+# ------------------------------------------------------------ feed history
+
+
+def feed_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored validity intervals of station feed versions across snapshots."""
+    return store(feed_history.feed_snapshot_history(tables.feed_snapshots(spark, data_dir)), "feed_snapshot_history")
+
+
+def feed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations added, removed or changed between consecutive snapshots."""
+    return feed_history.feed_snapshot_diff(tables.feed_snapshots(spark, data_dir))

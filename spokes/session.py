@@ -60,3 +60,29 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else None
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Jobs that run Python on executors (ZIP reading) call this once per
+    application; the package is zipped on the driver and distributed with
+    ``SparkContext.addPyFile``, the same mechanism as ``--py-files``.
+    """
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    bundle = Path(tempfile.mkdtemp(prefix="spokes-pkg-")) / "spokes.zip"
+    with zipfile.ZipFile(bundle, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in sorted(pkg.rglob("*")):
+            if f.is_file() and f.suffix in (".py", ".sql") and "__pycache__" not in f.parts:
+                z.write(f, f.relative_to(pkg.parent).as_posix())
+    sc.addPyFile(str(bundle))
+    _SHIPPED.add(sc.applicationId)
