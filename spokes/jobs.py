@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.plans import analytics, core, feed_history, quality, reports, stations
+from spokes.plans import analytics, core, feed_history, pipeline, quality, reports, stations
 from spokes.plans.models import Models
+from spokes.sinks import runs
 from spokes.sinks.tables import store
+from spokes.session import new_token, shared_path
 from spokes.sources import archives
 from spokes.sources import feed as feed_source
 from spokes.sources import months as month_source
@@ -370,3 +372,92 @@ def feed_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations added, removed or changed between consecutive snapshots."""
     return feed_history.feed_snapshot_diff(tables.feed_snapshots(spark, data_dir))
+
+
+# ---------------------------------------------------------------- pipeline
+
+
+def _warehouse(spark: SparkSession, job: str) -> pipeline.Warehouse:
+    return pipeline.Warehouse(shared_path(spark, "warehouse", job, new_token()))
+
+
+def ingest_raw(spark: SparkSession, data_dir: str, months: str | None = None) -> DataFrame:
+    """Load the chosen months' archives and the current feed as one raw run."""
+    wh = _warehouse(spark, "ingest_raw")
+    return pipeline.ingest(
+        tables.trip_deliveries(spark, data_dir), tables.feed_snapshots(spark, data_dir), wh, months
+    )
+
+
+def _build_landed(spark: SparkSession, data_dir: str, job: str) -> tuple[pipeline.Warehouse, DataFrame]:
+    wh = _warehouse(spark, job)
+    raw_trips = tables.raw_trips(spark, data_dir)
+    raw_stations = feed_source.current_station_objects(tables.feed_snapshots(spark, data_dir))
+    counts = pipeline.build(raw_trips, raw_stations, wh)
+    return wh, counts
+
+
+def _stored_landed(spark: SparkSession, data_dir: str, wh: pipeline.Warehouse) -> pipeline.Stored:
+    raw_trips = tables.raw_trips(spark, data_dir)
+    raw_stations = feed_source.current_station_objects(tables.feed_snapshots(spark, data_dir))
+    return pipeline.Stored(raw_trips, raw_stations, runs.published_tables(spark, wh.built))
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build staging views and the six stored tables from the landed tables."""
+    return _build_landed(spark, data_dir, "build_warehouse")[1]
+
+
+def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, then run all 41 checks over the stored tables."""
+    wh, counts = _build_landed(spark, data_dir, "quality_suite")
+    counts.count()
+    return pipeline.run_checks(_stored_landed(spark, data_dir, wh))
+
+
+def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and write the three reports as CSV files."""
+    wh, counts = _build_landed(spark, data_dir, "export_reports")
+    counts.count()
+    return pipeline.export(_stored_landed(spark, data_dir, wh), wh.exports)
+
+
+def end_to_end_run(spark: SparkSession, data_dir: str, months: str | None = None) -> DataFrame:
+    """Ingest, build, test and export, stopping at the first failed stage."""
+    return pipeline.end_to_end(
+        tables.trip_deliveries(spark, data_dir),
+        tables.feed_snapshots(spark, data_dir),
+        _warehouse(spark, "end_to_end_run"),
+        months,
+    )
+
+
+def rerun_equality(spark: SparkSession, data_dir: str, months: str | None = None) -> DataFrame:
+    """Ingest and build twice and compare every stored table."""
+    return pipeline.rerun_equality(
+        tables.trip_deliveries(spark, data_dir),
+        tables.feed_snapshots(spark, data_dir),
+        _warehouse(spark, "rerun_equality"),
+        months,
+    )
+
+
+def resume_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A run stopped midway stays invisible; its restart matches a clean run."""
+    return pipeline.resume_after_failure(
+        tables.trip_deliveries(spark, data_dir),
+        tables.feed_snapshots(spark, data_dir),
+        _warehouse(spark, "resume_after_failure"),
+        _warehouse(spark, "resume_after_failure_clean"),
+    )
+
+
+def incremental_month_merge(spark: SparkSession, data_dir: str, base_months: str | None = None, month: str = "202504") -> DataFrame:
+    """Merge one month into a stored fact built from other months."""
+    raw = tables.raw_trips(spark, data_dir)
+    chosen = month_source.parse_months(base_months)
+    fact_path = shared_path(spark, "tables", "fct_trips_incremental", new_token())
+    base = core.fct_trips(Models(raw.where(F.col("source_month").isin(*chosen))).stg_trips)
+    base.write.mode("overwrite").partitionBy("source_month").parquet(fact_path)
+    pipeline.merge_month(raw, fact_path, month)
+    return pipeline.merge_month(raw, fact_path, month)

@@ -12,20 +12,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from spokes.plans import core, marts, reports, stations
-from spokes.plans.staging import stg_stations, stg_trips
+from spokes.plans.staging import stage_station_objects, stg_trips
 from spokes.sources import tables
+from spokes.sources.feed import current_station_objects
 
 
 class Models:
     """Lazy DataFrames for every model, from ``raw_trips`` and ``feed_snapshots``."""
 
-    def __init__(self, raw_trips: DataFrame, feed_snapshots: DataFrame | None = None):
+    def __init__(self, raw_trips: DataFrame, raw_stations: DataFrame | None = None):
         self.raw_trips = raw_trips
-        self.feed_snapshots = feed_snapshots
+        self.raw_stations = raw_stations
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Models":
-        return cls(tables.raw_trips(spark, data_dir), tables.feed_snapshots(spark, data_dir))
+        """Models over the landed trips and the current feed's station objects."""
+        feeds = tables.feed_snapshots(spark, data_dir)
+        return cls(tables.raw_trips(spark, data_dir), current_station_objects(feeds))
 
     @property
     def spark(self) -> SparkSession:
@@ -38,9 +41,9 @@ class Models:
 
     @cached_property
     def stg_stations(self) -> DataFrame:
-        if self.feed_snapshots is None:
-            raise ValueError("station models need the feed snapshots")
-        return stg_stations(self.feed_snapshots)
+        if self.raw_stations is None:
+            raise ValueError("station models need the raw station objects")
+        return stage_station_objects(self.raw_stations)
 
     # core
     @cached_property
@@ -107,13 +110,3 @@ class Models:
 
     def report_bike_mix(self) -> DataFrame:
         return reports.report_bike_mix(self.mart_bike_mix)
-
-
-class StoredModels(Models):
-    """Models whose stored tables were already built; reads them by name."""
-
-    def __init__(self, spark: SparkSession, stored: dict[str, DataFrame], base: Models):
-        super().__init__(base.raw_trips, base.feed_snapshots)
-        self._stored = stored
-        for name, df in stored.items():
-            self.__dict__[name] = df
