@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from spokes.plans import analytics, core, feed_history, pipeline, quality, reports, stations
 from spokes.plans.models import Models
+from spokes.schemas import RAW_TRIPS as RAW_TRIPS_SCHEMA
+from spokes.schemas import TRIP_DELIVERIES as TRIP_DELIVERIES_SCHEMA
 from spokes.sinks import runs
 from spokes.sinks.tables import store
 from spokes.session import new_token, shared_path
@@ -20,6 +22,9 @@ from spokes.sources import archives
 from spokes.sources import feed as feed_source
 from spokes.sources import months as month_source
 from spokes.sources import tables
+from spokes.streaming import common as stream_common
+from spokes.streaming import deliveries as stream_deliveries
+from spokes.streaming import trips as stream_trips
 
 
 def _models(spark: SparkSession, data_dir: str) -> Models:
@@ -461,3 +466,46 @@ def incremental_month_merge(spark: SparkSession, data_dir: str, base_months: str
     base.write.mode("overwrite").partitionBy("source_month").parquet(fact_path)
     pipeline.merge_month(raw, fact_path, month)
     return pipeline.merge_month(raw, fact_path, month)
+
+
+# --------------------------------------------------------------- streaming
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    base = shared_path(spark, "streams", job, new_token())
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_common.file_stream(spark, data_dir, RAW_TRIPS_SCHEMA, "raw_trips.parquet")
+
+
+def stream_trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip fact maintained from landed rows read as a stream."""
+    out, ckpt = _stream_dirs(spark, "stream_trip_fact")
+    return stream_trips.stream_trip_fact(_raw_stream(spark, data_dir), out, ckpt)
+
+
+def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per hour window, start station and segment from a stream."""
+    out, ckpt = _stream_dirs(spark, "stream_hourly_demand")
+    return stream_trips.stream_hourly_demand(_raw_stream(spark, data_dir), out, ckpt)
+
+
+def stream_station_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station demand mart kept current from a stream."""
+    out, ckpt = _stream_dirs(spark, "stream_station_demand")
+    return stream_trips.stream_station_demand(_raw_stream(spark, data_dir), out, ckpt)
+
+
+def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running data-quality counts per month from a stream."""
+    out, ckpt = _stream_dirs(spark, "stream_quality_counts")
+    return stream_trips.stream_quality_counts(_raw_stream(spark, data_dir), out, ckpt)
+
+
+def stream_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives loaded as they arrive; bad ones quarantined."""
+    out, ckpt = _stream_dirs(spark, "stream_delivery_ingest")
+    stream = stream_common.file_stream(spark, data_dir, TRIP_DELIVERIES_SCHEMA, "trip_deliveries.parquet")
+    return stream_deliveries.stream_delivery_ingest(stream, f"{out}/landed", f"{out}/quarantine", ckpt)

@@ -110,7 +110,7 @@ def ingest(
             raise IngestError(f"{CURRENT_FEED} failed its check: {reason}")
 
         run = runs.Run(spark, warehouse.raw)
-        trips = run.write(RAW_TRIPS, archives.archive_trip_rows(picked, inspection), ("source_month",))
+        trips = run.write(RAW_TRIPS, archives.archive_trip_rows(picked), ("source_month",))
         if stop_after == RAW_TRIPS:
             return load_counts(trips, None, chosen)
         stations = run.write(RAW_STATIONS, feed_explode(current_feed(feeds)))
