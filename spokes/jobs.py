@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.plans import analytics, core, feed_history, pipeline, quality, reports, stations
+from spokes.plans import analytics, core, feed_history, learning, pipeline, quality, reports, stations
 from spokes.plans.models import Models
 from spokes.schemas import RAW_TRIPS as RAW_TRIPS_SCHEMA
 from spokes.schemas import TRIP_DELIVERIES as TRIP_DELIVERIES_SCHEMA
@@ -509,3 +509,18 @@ def stream_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream_delivery_ingest")
     stream = stream_common.file_stream(spark, data_dir, TRIP_DELIVERIES_SCHEMA, "trip_deliveries.parquet")
     return stream_deliveries.stream_delivery_ingest(stream, f"{out}/landed", f"{out}/quarantine", ckpt)
+
+
+# ---------------------------------------------------------------- learning
+
+
+def segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member probability of each 202504-202506 trip from a model fit on earlier months."""
+    fact = store(_models(spark, data_dir).fct_trips, "fct_trips", ["source_month"])
+    model_path = shared_path(spark, "models", "segment_classifier", new_token())
+    return learning.segment_classifier(fact, model_path)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected hourly departures per station for the week after the data."""
+    return learning.demand_forecast(_models(spark, data_dir).fct_trips)
