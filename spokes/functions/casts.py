@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 # Wall-clock text 'YYYY-MM-DD HH:MM:SS' with an optional fraction.
 _WALLCLOCK = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
-# Plain decimal numbers with an optional exponent (no 'd'/'f' suffixes,
-# no special words).
-_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def parse_wallclock(c: Column) -> Column:
@@ -22,9 +19,15 @@ def parse_wallclock(c: Column) -> Column:
 
 
 def parse_double(c: Column) -> Column:
-    """Parse decimal text to double; anything else gives NULL. No range check."""
+    """Parse decimal text to double; anything else gives NULL. No range check.
+
+    Java-style type suffixes (``1d``, ``1f``) and the special values NaN and
+    infinity are not numbers here.
+    """
     s = F.trim(c)
-    return F.when(s.rlike(_DECIMAL), s.try_cast("double"))
+    x = s.try_cast("double")
+    suffix = F.lower(F.substring(s, -1, 1)).isin("d", "f")
+    return F.when(~suffix & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
 def parse_integer(c: Column) -> Column:

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode space separators (category Zs: the ordinary
-# space, no-break space, thin spaces, ...).  Tabs and line breaks are not in
-# Zs and therefore stay, matching the staging rule of the trip files.
-_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+# The Unicode space separators (general category Zs), in code point order:
+# space, no-break space, ogham space mark, en quad through hair space,
+# narrow no-break space, medium mathematical space, ideographic space.
+# Tabs and line breaks are not in Zs and therefore stay.
+SPACE_SEPARATORS = (
+    "\u0020\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u202f\u205f\u3000"
+)
 
 
 def strip_spaces(c: Column) -> Column:
     """Remove leading and trailing space separators; keep case and inner text."""
-    return F.regexp_replace(c, _EDGE_SPACES, "")
+    return F.btrim(c, F.lit(SPACE_SEPARATORS))
 
 
 def blank_to_null(c: Column) -> Column:

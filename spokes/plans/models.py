@@ -14,11 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 from spokes.plans import core, marts, reports, stations
 from spokes.plans.staging import stage_station_objects, stg_trips
 from spokes.sources import tables
+from spokes.session import shared_root
 from spokes.sources.feed import current_station_objects
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate once and cut its lineage.
+
+    Used for aggregated tables that several downstream plans read with
+    different column sets (which defeats Spark's exchange reuse).  The
+    reliable checkpoint lands in ``spark.checkpoint.dir`` and survives the
+    loss of executors.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class Models:
-    """Lazy DataFrames for every model, from ``raw_trips`` and ``feed_snapshots``."""
+    """Lazy DataFrames for every model, from raw trips and raw station objects.
+
+    Small aggregated intermediates that several models read (station
+    sightings, the feed stations, the dimension and the marts) are
+    materialized once per instance; trip-level tables stay lazy so a job
+    that needs one aggregate streams the data once.
+    """
 
     def __init__(self, raw_trips: DataFrame, raw_stations: DataFrame | None = None):
         self.raw_trips = raw_trips
@@ -43,7 +62,7 @@ class Models:
     def stg_stations(self) -> DataFrame:
         if self.raw_stations is None:
             raise ValueError("station models need the raw station objects")
-        return stage_station_objects(self.raw_stations)
+        return materialize(stage_station_objects(self.raw_stations))
 
     # core
     @cached_property
@@ -64,7 +83,7 @@ class Models:
 
     @cached_property
     def station_sightings(self) -> DataFrame:
-        return stations.sightings_by_name(self.station_observations)
+        return materialize(stations.sightings_by_name(self.station_observations))
 
     @cached_property
     def station_aliases(self) -> DataFrame:
@@ -86,20 +105,20 @@ class Models:
 
     @cached_property
     def dim_station(self) -> DataFrame:
-        return stations.dim_station(self.stg_trips, self.stg_stations)
+        return materialize(stations.dim_station_from(self.station_sightings, self.stg_stations))
 
     # marts
     @cached_property
     def mart_station_demand(self) -> DataFrame:
-        return marts.mart_station_demand(self.fct_trips)
+        return materialize(marts.mart_station_demand(self.fct_trips))
 
     @cached_property
     def mart_usage_patterns(self) -> DataFrame:
-        return marts.mart_usage_patterns(self.fct_trips, self.dim_date)
+        return materialize(marts.mart_usage_patterns(self.fct_trips, self.dim_date))
 
     @cached_property
     def mart_bike_mix(self) -> DataFrame:
-        return marts.mart_bike_mix(self.fct_trips)
+        return materialize(marts.mart_bike_mix(self.fct_trips))
 
     # reports
     def report_station_demand(self) -> DataFrame:

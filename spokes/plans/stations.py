@@ -170,7 +170,11 @@ def dim_station(stg: DataFrame, stg_stations: DataFrame) -> DataFrame:
     filled only for matched codes (one row per feed row with that ID, so a
     feed listing an ID twice shows up as a repeated key).
     """
-    per_name = sightings_by_name(station_observations(stg))
+    return dim_station_from(sightings_by_name(station_observations(stg)), stg_stations)
+
+
+def dim_station_from(per_name: DataFrame, stg_stations: DataFrame) -> DataFrame:
+    """:func:`dim_station` from pre-aggregated sightings (see :func:`sightings_by_name`)."""
     feed = feed_names(stg_stations)
     resolved = resolve_candidates(
         station_ids(per_name), candidate_pairs(station_aliases(per_name), feed)
