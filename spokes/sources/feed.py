@@ -7,9 +7,14 @@ functions; the driver only sees the plan.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokes.session import ship_package
+
 CURRENT_FEED = "station_information.json"
 
 # Reasons a feed document is rejected, in the order they are tested.
@@ -22,6 +27,30 @@ BAD_LAST_UPDATED = "bad_last_updated"
 _ENVELOPE = "struct<last_updated:bigint,data:struct<stations:array<string>>>"
 
 
+def _is_single_json_value(text: str | None) -> bool:
+    if text is None:
+        return False
+    try:
+        json.loads(text)
+    except ValueError:
+        return False
+    return True
+
+
+def _single_json_values(bodies: pd.Series) -> pd.Series:
+    return bodies.map(_is_single_json_value).astype(bool)
+
+
+def single_json_value(body: Column) -> Column:
+    """True when the text is exactly one JSON value (nothing before or after it).
+
+    Spark's JSON parsers stop after the first value and ignore trailing text,
+    so this strict test runs in Python as a pandas UDF over Arrow batches;
+    feed documents are few and their number does not grow with the trip data.
+    """
+    return F.pandas_udf(_single_json_values, "boolean")(body)
+
+
 def _type_of(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -39,7 +68,11 @@ def feed_check(feeds: DataFrame) -> DataFrame:
     not an integer (booleans and text are rejected).  An empty station list is
     valid.  ``station_count`` is the array length when there is one.
     """
-    doc = feeds.select("snapshot_file", F.try_parse_json("body").alias("v"))
+    ship_package(feeds.sparkSession)
+    doc = feeds.select(
+        "snapshot_file",
+        F.when(single_json_value(F.col("body")), F.try_parse_json("body")).alias("v"),
+    )
     root_type = _type_of(F.col("v"))
     stations = F.try_variant_get("v", "$.data.stations", "array<variant>")
     last_updated = F.try_variant_get("v", "$.last_updated", "variant")
