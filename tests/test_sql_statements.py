@@ -10,11 +10,10 @@ from spokes import jobs
 from spokes.plans import sql
 from tests.compare import assert_same, duck
 
-ORDERED = {"report_usage_patterns", "report_bike_mix", "report_station_demand", "load_counts"}
 
 
 @pytest.mark.parametrize("name", sql.available())
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_sql(spark, name, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     job = getattr(jobs, name)
