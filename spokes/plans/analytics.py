@@ -57,15 +57,29 @@ def late_trips(fact: DataFrame) -> DataFrame:
     )
 
 
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Non-NULL values of ``key`` held by more than one row (a one-column aggregate)."""
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select(key)
+    )
+
+
 def conflicting_ride_ids(fact: DataFrame) -> DataFrame:
     """Ride IDs held by several fact rows, and which columns differ between copies.
 
-    One aggregation per ride ID keeps, for every column, its smallest and
-    largest value and how many copies hold NULL; a column differs when the
-    extremes differ or it is NULL in some copies but not all.  Memory per ride
-    ID is constant however many copies it has.
+    Repeated ride IDs are found first from the ride ID column alone; only
+    their rows (a small share of the fact) go through the wide aggregation,
+    which keeps per column the smallest and largest value and how many copies
+    hold NULL.  A column differs when the extremes differ or it is NULL in
+    some copies but not all; memory per ride ID is constant however many
+    copies it has.
     """
     others = [c for c in FACT_COLUMNS if c != "ride_id"]
+    repeated = fact.join(repeated_keys(fact, "ride_id"), "ride_id", "left_semi")
     aggs = [F.count(F.lit(1)).alias("copies"), F.size(F.collect_set("source_month")).alias("source_months")]
     for i, c in enumerate(others):
         aggs += [
@@ -73,7 +87,7 @@ def conflicting_ride_ids(fact: DataFrame) -> DataFrame:
             F.max(c).alias(f"_mx{i}"),
             F.count_if(F.col(c).isNull()).alias(f"_nl{i}"),
         ]
-    g = fact.groupBy("ride_id").agg(*aggs).where(F.col("copies") > 1)
+    g = repeated.groupBy("ride_id").agg(*aggs)
     flags = [
         F.when(
             (F.col(f"_mn{i}") != F.col(f"_mx{i}"))
@@ -244,16 +258,18 @@ def staged_null_profile(raw: DataFrame) -> DataFrame:
 
 
 def staged_ride_id_repeats(stg: DataFrame) -> DataFrame:
-    """Staged ride IDs in more than one staged row, before de-duplication."""
-    per_row = stg.where(F.col("ride_id").isNotNull()).groupBy(*STAGED_TRIP_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    g = per_row.groupBy("ride_id").agg(
+    """Staged ride IDs in more than one staged row, before de-duplication.
+
+    Repeated IDs come from a one-column aggregate; only their rows are then
+    grouped by all 15 columns to count distinct rows.
+    """
+    repeated = stg.join(repeated_keys(stg, "ride_id"), "ride_id", "left_semi")
+    per_row = repeated.groupBy(*STAGED_TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    return per_row.groupBy("ride_id").agg(
         F.sum("n").cast("long").alias("occurrences"),
         F.count(F.lit(1)).cast("long").alias("distinct_rows"),
         F.size(F.collect_set("source_month")).cast("long").alias("source_months"),
     )
-    return g.where(F.col("occurrences") > 1)
 
 
 # Rank accuracy of the quantile sketch: ranks are within n / accuracy.
