@@ -524,3 +524,17 @@ def segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected hourly departures per station for the week after the data."""
     return learning.demand_forecast(_models(spark, data_dir).fct_trips)
+
+
+# ------------------------------------------------------------------ added
+
+
+def station_capacity_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily net bike flow per matched feed station relative to its docks."""
+    m = _models(spark, data_dir)
+    return stations.station_capacity_pressure(analytics.station_net_flow(m.fct_trips), m.dim_station)
+
+
+def trip_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trip durations per segment and bike type in 5-minute bins."""
+    return analytics.trip_duration_histogram(_models(spark, data_dir).fct_trips)

@@ -309,3 +309,30 @@ def approx_distinct_rides(stg: DataFrame) -> DataFrame:
         "approx_distinct_ride_ids",
         (1 - F.col("approx_distinct_ride_ids") / F.col("staged_rows")).alias("approx_repeat_share"),
     )
+
+
+# Width of a duration histogram bin and the start of the open last bin.
+DURATION_BIN_SECONDS = 300
+DURATION_OVERFLOW_SECONDS = 7200
+
+
+def trip_duration_histogram(fact: DataFrame) -> DataFrame:
+    """Exact counts of valid durations per segment and bike type in 5-minute bins.
+
+    Bins are ``[k*300, (k+1)*300)`` seconds; durations of two hours or more
+    share one open bin whose ``bin_end_seconds`` is NULL.
+    """
+    v = F.col("valid_duration_seconds")
+    start = F.least(F.floor(v / DURATION_BIN_SECONDS) * DURATION_BIN_SECONDS, F.lit(DURATION_OVERFLOW_SECONDS)).cast("long")
+    g = fact.where(v.isNotNull()).groupBy("member_casual", "rideable_type", start.alias("bin_start_seconds")).agg(
+        F.count(F.lit(1)).alias("trip_count")
+    )
+    return g.select(
+        "member_casual",
+        "rideable_type",
+        "bin_start_seconds",
+        F.when(F.col("bin_start_seconds") < DURATION_OVERFLOW_SECONDS, F.col("bin_start_seconds") + DURATION_BIN_SECONDS)
+        .cast("long")
+        .alias("bin_end_seconds"),
+        "trip_count",
+    )

@@ -349,3 +349,37 @@ def geo_station_crosswalk(fact: DataFrame, dim: DataFrame, stg_stations: DataFra
             (F.col("distance_m") <= 100).alias("within_100m"),
         )
     )
+
+
+def station_capacity_pressure(net_flow: DataFrame, dim: DataFrame) -> DataFrame:
+    """Daily departures, arrivals and net flow per matched feed station, against its capacity.
+
+    Trip station codes matched to the same feed station are summed into
+    it; ``net_flow_per_dock`` is net flow divided by the feed capacity
+    (NULL when the capacity is unknown or zero).
+    """
+    matched = (
+        dim.where(F.col("matching_status") == MATCHED)
+        .groupBy("station_key")
+        .agg(F.min("gbfs_station_id").alias("gbfs_station_id"), F.max("capacity").alias("capacity"))
+    )
+    per_feed = (
+        net_flow.join(matched, "station_key")
+        .groupBy("gbfs_station_id", "activity_date")
+        .agg(
+            F.sum("departures").cast("long").alias("departures"),
+            F.sum("arrivals").cast("long").alias("arrivals"),
+            F.max("capacity").alias("capacity"),
+            F.count(F.lit(1)).cast("long").alias("trip_station_codes"),
+        )
+    )
+    return per_feed.select(
+        "gbfs_station_id",
+        "activity_date",
+        "trip_station_codes",
+        "capacity",
+        "departures",
+        "arrivals",
+        (F.col("arrivals") - F.col("departures")).alias("net_flow"),
+        F.when(F.col("capacity") > 0, (F.col("arrivals") - F.col("departures")) / F.col("capacity")).alias("net_flow_per_dock"),
+    )
