@@ -48,8 +48,10 @@ def nearest_target(
 
     ``points`` and ``targets`` carry ``lat``/``lon`` in degrees (non-NULL).
     """
-    pts = points.select(point_id, F.col(lat).alias("_plat"), F.col(lon).alias("_plon"))
-    tgt = targets.select(target_id, F.col(lat).alias("_tlat"), F.col(lon).alias("_tlon"))
+    # Points and targets are small per-station tables; they are checkpointed
+    # so each widening round reads them instead of recomputing their inputs.
+    pts = points.select(point_id, F.col(lat).alias("_plat"), F.col(lon).alias("_plon")).checkpoint()
+    tgt = targets.select(target_id, F.col(lat).alias("_tlat"), F.col(lon).alias("_tlon")).checkpoint()
     offsets = F.array(*[F.struct(F.lit(a).alias("dy"), F.lit(b).alias("dx")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
     settled: list[DataFrame] = []
     remaining = pts
@@ -80,7 +82,7 @@ def nearest_target(
                 haversine_m(F.col("_plat"), F.col("_plon"), F.col("_tlat"), F.col("_tlon")).alias("distance_m"),
                 F.col(target_id).alias("target_id"),
             ).alias("_c"),
-        ).groupBy(point_id, "_plat").agg(F.min("_c").alias("_c"))
+        ).groupBy(point_id, "_plat").agg(F.min("_c").alias("_c")).checkpoint()
         if covers_globe:
             settled.append(best.select(point_id, "_c.target_id", "_c.distance_m"))
             break
