@@ -273,7 +273,7 @@ def staged_ride_id_repeats(stg: DataFrame) -> DataFrame:
 
 
 # Rank accuracy of the quantile sketch: ranks are within n / accuracy.
-QUANTILE_ACCURACY = 10000
+QUANTILE_ACCURACY = 1000
 
 
 def duration_quantiles(fact: DataFrame) -> DataFrame:
