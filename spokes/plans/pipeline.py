@@ -353,9 +353,9 @@ def resume_after_failure(
     ingest_and_build(deliveries, feeds, warehouse, next_months)
     restarted = snapshot(spark, warehouse)
     ingest_and_build(deliveries, feeds, clean, next_months)
-    reference = snapshot(spark, clean)
+    clean_tables = snapshot(spark, clean)
     rows = [
-        (t, after_stop[t], restarted[t].count(), same_rows(restarted[t], reference[t]))
+        (t, after_stop[t], restarted[t].count(), same_rows(restarted[t], clean_tables[t]))
         for t in STORED
     ]
     return spark.createDataFrame(

@@ -1,4 +1,8 @@
-"""Builders for small hand-made inputs used across tests."""
+"""Builders for small hand-made inputs used across tests.
+
+All trips, stations, feed documents and archives built here are made up for
+the tests.
+"""
 
 from __future__ import annotations
 

@@ -5,11 +5,9 @@ from __future__ import annotations
 import csv
 import io
 import json
-import os
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from spokes.sources import archives, feed as feed_source, months, tables
 from spokes.schemas import TRIP_COLUMNS
@@ -56,6 +54,7 @@ def reasons(spark, docs):
 
 
 def test_feed_check_reasons(spark):
+    # Made-up feed documents for the test, most of them deliberately broken.
     got = reasons(
         spark,
         {
@@ -135,6 +134,7 @@ def check(spark, archive_map):
 
 
 def test_delivery_check_statuses(spark):
+    # Made-up archives for the test; "d" and "g" are deliberately corrupted bytes.
     lacking = [c for c in GOOD_HEADER if c != "end_lng"]
     got = check(
         spark,
