@@ -36,9 +36,30 @@ def file_stream(
     return reader.parquet(folder)
 
 
-def run_available(writer: DataStreamWriter) -> StreamingQuery:
-    """Process everything available now, in as many micro-batches as needed, then stop."""
-    query = writer.trigger(availableNow=True).start()
+PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def run_available(writer: DataStreamWriter, spark: SparkSession | None = None, large_state: bool = False) -> StreamingQuery:
+    """Process everything available now, in as many micro-batches as needed, then stop.
+
+    With ``large_state`` (state that grows with the data, such as exact
+    de-duplication) the query starts on the RocksDB state store, which keeps
+    state on local disk instead of the executor heap, unless the session
+    already names a provider.  The choice is recorded in the checkpoint, so
+    restarts keep it; the session setting is restored right after start.
+    """
+    previous = None
+    if large_state and spark is not None:
+        previous = spark.conf.get(PROVIDER_KEY, DEFAULT_PROVIDER)
+        if previous == DEFAULT_PROVIDER:
+            spark.conf.set(PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set(PROVIDER_KEY, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

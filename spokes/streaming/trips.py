@@ -42,7 +42,7 @@ def stream_trip_fact(raw_stream: DataFrame, out: str, checkpoint: str) -> DataFr
         .option("checkpointLocation", checkpoint)
         .option("path", out)
     )
-    run_available(writer)
+    run_available(writer, spark, large_state=True)
     return spark.read.schema(FACT_TRIPS).parquet(out).select(*FACT_COLUMNS)
 
 
@@ -70,7 +70,9 @@ def stream_station_demand(raw_stream: DataFrame, out: str, checkpoint: str) -> D
     run_available(
         totals.writeStream.outputMode("update")
         .foreachBatch(latest_value_log(out))
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", checkpoint),
+        spark,
+        large_state=True,
     )
     m = read_latest(spark, out, STATION_DEMAND_PARTIALS, ["station_key", "member_casual"])
     return m.select(
@@ -116,7 +118,9 @@ def stream_hourly_demand(raw_stream: DataFrame, out: str, checkpoint: str) -> Da
     run_available(
         counts.writeStream.outputMode("update")
         .foreachBatch(latest_value_log(out))
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", checkpoint),
+        spark,
+        large_state=True,
     )
     h = read_latest(spark, out, HOURLY, ["window_start", "station_key", "member_casual"])
     return h.select("window_start", "window_end", "station_key", "member_casual", "trip_count", "valid_duration_trip_count")
