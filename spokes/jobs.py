@@ -395,6 +395,10 @@ def ingest_raw(spark: SparkSession, data_dir: str, months: str | None = None) ->
 
 
 def _build_landed(spark: SparkSession, data_dir: str, job: str) -> tuple[pipeline.Warehouse, DataFrame]:
+    """Build and publish the warehouse from the landed tables (eagerly).
+
+    Returns the warehouse and the lazy per-model row counts.
+    """
     wh = _warehouse(spark, job)
     raw_trips = tables.raw_trips(spark, data_dir)
     raw_stations = feed_source.current_station_objects(tables.feed_snapshots(spark, data_dir))
@@ -415,15 +419,13 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, then run all 41 checks over the stored tables."""
-    wh, counts = _build_landed(spark, data_dir, "quality_suite")
-    counts.count()
+    wh, _ = _build_landed(spark, data_dir, "quality_suite")
     return pipeline.run_checks(_stored_landed(spark, data_dir, wh))
 
 
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and write the three reports as CSV files."""
-    wh, counts = _build_landed(spark, data_dir, "export_reports")
-    counts.count()
+    wh, _ = _build_landed(spark, data_dir, "export_reports")
     return pipeline.export(_stored_landed(spark, data_dir, wh), wh.exports)
 
 
