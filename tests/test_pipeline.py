@@ -105,3 +105,19 @@ def test_month_merge_matches_full_rebuild_and_is_idempotent(spark, sf0001, scrat
     assert sorted(__import__("glob").glob(f"{fact_path}/source_month=202501/*")) == untouched
     replaced = pipeline.merge_month(raw, fact_path, "202502")
     assert rows(replaced) == rows(want)
+
+
+def test_csv_dialect_round_trip(spark, scratch):
+    from spokes.sinks.export import write_csv_file
+
+    # Made-up values chosen to need quoting, escaping and NULL handling.
+    data = [("a\nb", 'say "hi"', "x,y", None, "  pad  ", 1.5e-4, 3), ("plain", "", "z", "w", "é", 2.0, None)]
+    df = spark.createDataFrame(data, "c1 string, c2 string, c3 string, c4 string, c5 string, d double, n long")
+    path = f"{scratch}/r.csv"
+    write_csv_file(df, path)
+    with open(path, newline="", encoding="utf-8") as f:
+        got = list(csv.reader(f))
+    assert got[0] == df.columns
+    assert got[1][:5] == ["a\nb", 'say "hi"', "x,y", "", "  pad  "]
+    assert float(got[1][5]) == 1.5e-4 and got[1][6] == "3"
+    assert got[2][4] == "é" and got[2][6] == ""
