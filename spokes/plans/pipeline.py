@@ -178,18 +178,19 @@ def build(raw_trips: DataFrame, raw_stations: DataFrame, warehouse: Warehouse, s
         put("mart_usage_patterns", marts.mart_usage_patterns(fact, dates))
         put("mart_bike_mix", marts.mart_bike_mix(fact))
     except _Stopped:
-        return model_counts(spark, m, stored)
+        return model_counts(m, stored)
     run.publish()
     for name, df in stored.items():
         df.createOrReplaceTempView(name)
-    return model_counts(spark, m, stored)
+    return model_counts(m, stored)
 
 
 class _Stopped(Exception):
     pass
 
 
-def model_counts(spark: SparkSession, m: Models, stored: dict[str, DataFrame]) -> DataFrame:
+def model_counts(m: Models, stored: dict[str, DataFrame]) -> DataFrame:
+    """``model_name, materialization, row_count`` of the staging views and stored tables."""
     parts = [
         m.stg_trips.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit("stg_trips").alias("model_name"), F.lit("view").alias("materialization"), "row_count"
@@ -284,13 +285,13 @@ def end_to_end(deliveries: DataFrame, feeds: DataFrame, warehouse: Warehouse, mo
             return False
         try:
             ok = fn()
-        except (IngestError, MonthSelectionError, RuntimeError, ValueError):
+        except Exception:  # any failure of a stage stops the run at that stage
             ok = False
         status[stage] = SUCCEEDED if ok is not False else FAILED
         return status[stage] == SUCCEEDED
 
     attempt("ingest", lambda: ingest(deliveries, feeds, warehouse, months) is not None)
-    attempt("build", lambda: build_published_raw(spark, warehouse).count() > 0)
+    attempt("build", lambda: build_published_raw(spark, warehouse) is not None)
     attempt("test", lambda: run_checks(published(spark, warehouse)).where(~F.col("passed")).limit(1).count() == 0)
     attempt("export", lambda: export(published(spark, warehouse), warehouse.exports).count() == len(REPORT_FILES))
     return spark.createDataFrame(

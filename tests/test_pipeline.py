@@ -121,3 +121,9 @@ def test_csv_dialect_round_trip(spark, scratch):
     assert got[1][:5] == ["a\nb", 'say "hi"', "x,y", "", "  pad  "]
     assert float(got[1][5]) == 1.5e-4 and got[1][6] == "3"
     assert got[2][4] == "é" and got[2][6] == ""
+
+
+def test_end_to_end_stops_at_a_failed_ingest(spark, landed, scratch):
+    dl, fd = landed
+    got = [tuple(r) for r in pipeline.end_to_end(dl, fd, pipeline.Warehouse(scratch), "202506").collect()]
+    assert got == [(1, "ingest", "failed"), (2, "build", "skipped"), (3, "test", "skipped"), (4, "export", "skipped")]
