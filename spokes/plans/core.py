@@ -104,9 +104,12 @@ def dim_date(stg: DataFrame) -> DataFrame:
     aggregate (partial per task) gives the bounds; the days are generated
     from that single row.
     """
-    days = date_bounds(stg).select(
-        F.explode(F.sequence("first_date", "last_date")).alias("d")
-    )
+    return calendar(date_bounds(stg))
+
+
+def calendar(bounds: DataFrame) -> DataFrame:
+    """Date dimension rows for every day between ``first_date`` and ``last_date``."""
+    days = bounds.select(F.explode(F.sequence("first_date", "last_date")).alias("d"))
     return days.select(
         date_key(F.col("d")).alias("date_key"),
         F.col("d").cast("timestamp_ntz").alias("date_day"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokes.plans import core, marts, reports, stations
 from spokes.plans.staging import stage_station_objects, stg_trips
@@ -81,9 +82,17 @@ class Models:
     def station_observations(self) -> DataFrame:
         return stations.station_observations(self.stg_trips)
 
+    @cached_property
+    def endpoint_summary(self) -> DataFrame:
+        return materialize(stations.endpoint_summary(self.stg_trips))
+
     @cached_property
     def station_sightings(self) -> DataFrame:
-        return materialize(stations.sightings_by_name(self.station_observations))
+        return self.endpoint_summary.where(F.col(stations.ID).isNotNull())
+
+    def dim_date_from_endpoints(self) -> DataFrame:
+        """The date dimension from the endpoint summary (no extra scan of the trips)."""
+        return core.calendar(stations.calendar_bounds(self.endpoint_summary))
 
     @cached_property
     def station_aliases(self) -> DataFrame:

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.plans import marts, quality, reports
-from spokes.plans.core import dim_date, fct_trips
+from spokes.plans.core import fct_trips
 from spokes.plans.models import Models
-from spokes.plans.stations import dim_station
 from spokes.sinks import runs
 from spokes.sinks.export import write_csv_file
 from spokes.sources import archives
@@ -172,8 +171,9 @@ def build(raw_trips: DataFrame, raw_stations: DataFrame, warehouse: Warehouse, s
 
     try:
         fact = put("fct_trips", fct_trips(m.stg_trips), ("source_month",))
-        dates = put("dim_date", dim_date(m.stg_trips))
-        put("dim_station", dim_station(m.stg_trips, m.stg_stations))
+        # Sightings and calendar bounds come from one scan of the trips.
+        dates = put("dim_date", m.dim_date_from_endpoints())
+        put("dim_station", m.dim_station)
         put("mart_station_demand", marts.mart_station_demand(fact))
         put("mart_usage_patterns", marts.mart_usage_patterns(fact, dates))
         put("mart_bike_mix", marts.mart_bike_mix(fact))

@@ -31,12 +31,8 @@ NAME = "observed_station_name"
 AT = "observed_at"
 
 
-def station_observations(stg: DataFrame) -> DataFrame:
-    """Every endpoint sighting: code, printed name, time and endpoint.
-
-    One scan yields both endpoints (start with ``started_at``, end with
-    ``ended_at``); sightings without a code are dropped.
-    """
+def endpoint_rows(stg: DataFrame) -> DataFrame:
+    """Both endpoints of every staged trip, codes and times possibly NULL."""
     ends = F.array(
         F.struct(
             F.col("start_station_id").alias(ID),
@@ -51,7 +47,35 @@ def station_observations(stg: DataFrame) -> DataFrame:
             F.lit("end").alias("endpoint"),
         ),
     )
-    return stg.select(F.inline(ends)).where(F.col(ID).isNotNull())
+    return stg.select(F.inline(ends))
+
+
+def station_observations(stg: DataFrame) -> DataFrame:
+    """Every endpoint sighting: code, printed name, time and endpoint.
+
+    One scan yields both endpoints (start with ``started_at``, end with
+    ``ended_at``); sightings without a code are dropped.
+    """
+    return endpoint_rows(stg).where(F.col(ID).isNotNull())
+
+
+def endpoint_summary(stg: DataFrame) -> DataFrame:
+    """``(code, name)`` over all endpoints, code-less ones included, with time range and count.
+
+    One scan of the staged trips serves two models: rows with a code are the
+    station sightings (:func:`sightings_by_name`), and the time range over
+    all rows gives the calendar bounds (:func:`calendar_bounds`).
+    """
+    return sightings_by_name(endpoint_rows(stg))
+
+
+def calendar_bounds(summary: DataFrame) -> DataFrame:
+    """First and last date of any start or end, from :func:`endpoint_summary`."""
+    b = summary.agg(
+        F.min(F.col("first_observed_at").cast("date")).alias("first_date"),
+        F.max(F.col("last_observed_at").cast("date")).alias("last_date"),
+    )
+    return b.select("first_date", "last_date", (F.datediff("last_date", "first_date") + 1).cast("long").alias("day_count"))
 
 
 def sightings_by_name(obs: DataFrame) -> DataFrame:

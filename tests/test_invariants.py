@@ -57,3 +57,8 @@ def test_results_do_not_depend_on_session_time_zone(spark, odd):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == want
+
+
+def test_calendar_from_endpoint_summary_equals_direct_calendar(m):
+    assert rows(m.dim_date_from_endpoints()) == rows(m.dim_date)
+    assert m.dim_date.count() > 0
