@@ -13,7 +13,7 @@ SELECT
     nullif(regexp_replace(json_extract_string(station_json, '$.station_type'), '^\p{Zs}+|\p{Zs}+$', '', 'g'), '') AS station_type,
     source_snapshot,
     snapshot_last_updated,
-    to_timestamp(snapshot_last_updated) AS snapshot_updated_at
+    to_timestamp(snapshot_last_updated) AT TIME ZONE 'UTC' AS snapshot_updated_at
 FROM (
     SELECT *, try_cast(json_extract_string(station_json, '$.capacity') AS DECIMAL(38, 9)) AS cap
     FROM feed_explode
