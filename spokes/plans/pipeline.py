@@ -371,18 +371,13 @@ def merge_month(raw_trips: DataFrame, fact_path: str, month: str) -> DataFrame:
     """Add or replace one delivery month in a stored fact partitioned by month.
 
     De-duplication compares all columns, ``source_month`` included, so a
-    month's fact rows depend only on that month's raw rows.  They are written
-    with dynamic partition overwrite: only the ``source_month=<month>``
-    partition is replaced, other months' files are untouched, and merging
-    the same month again rewrites identical rows.
+    month's fact rows depend only on that month's raw rows.  They overwrite
+    the ``source_month=<month>`` folder only (emptying it when the month no
+    longer has rows); other months' files are untouched, and merging the
+    same month again rewrites identical rows.
     """
     (month,) = parse_months(month)
     spark = raw_trips.sparkSession
     rows = fct_trips(Models(raw_trips.where(F.col("source_month") == month)).stg_trips)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_month")
-        .parquet(fact_path)
-    )
+    rows.drop("source_month").write.mode("overwrite").parquet(f"{fact_path.rstrip('/')}/source_month={month}")
     return spark.read.schema(rows.schema).parquet(fact_path).select(*rows.columns)

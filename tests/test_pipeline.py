@@ -127,3 +127,14 @@ def test_end_to_end_stops_at_a_failed_ingest(spark, landed, scratch):
     dl, fd = landed
     got = [tuple(r) for r in pipeline.end_to_end(dl, fd, pipeline.Warehouse(scratch), "202506").collect()]
     assert got == [(1, "ingest", "failed"), (2, "build", "skipped"), (3, "test", "skipped"), (4, "export", "skipped")]
+
+
+def test_month_merge_empties_a_month_without_rows(spark, sf0001, scratch):
+    raw = tables.raw_trips(spark, sf0001)
+    fact_path = f"{scratch}/fact"
+    fct_trips(Models(raw.where(F.col("source_month").isin("202501", "202502"))).stg_trips).write.partitionBy("source_month").parquet(fact_path)
+    without = raw.where(F.col("source_month") != "202502")
+    merged = pipeline.merge_month(without, fact_path, "202502")
+    assert {r["source_month"] for r in merged.select("source_month").distinct().collect()} == {"202501"}
+    want = fct_trips(Models(raw.where(F.col("source_month") == "202501")).stg_trips)
+    assert rows(merged) == rows(want)
