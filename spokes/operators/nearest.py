@@ -4,7 +4,8 @@ Targets are bucketed on a latitude/longitude grid.  Each point looks only at
 its own cell and the eight around it, which holds every target within one
 cell width of the point; a candidate that close is provably the nearest.
 Points not settled move to a grid three times coarser, and so on, until the
-block of cells spans the globe.  Ties go to the smallest target ID.
+block of cells spans the globe.  Longitude cells wrap at +/-180 degrees.
+Ties go to the smallest target ID.
 """
 
 from __future__ import annotations
@@ -59,10 +60,17 @@ def nearest_target(
     while True:
         # With cells of 180 degrees or more, the 3x3 block spans the globe.
         covers_globe = cell >= 180.0
+        # Longitude cells are numbered around the globe and wrap at +/-180
+        # degrees (a last, wider cell absorbs any remainder of 360 / cell).
+        ring = max(1, int(360.0 // cell))
+
+        def lon_cell(lon_col):
+            return F.least(F.floor((lon_col + F.lit(180.0)) / cell).cast("long"), F.lit(ring - 1))
+
         t_cells = tgt.select(
             "*",
             F.floor(F.col("_tlat") / cell).alias("_cy"),
-            F.floor(F.col("_tlon") / cell).alias("_cx"),
+            lon_cell(F.col("_tlon")).alias("_cx"),
         )
         p_cells = remaining.select(
             "*",
@@ -72,9 +80,9 @@ def nearest_target(
             "_plat",
             "_plon",
             (F.floor(F.col("_plat") / cell) + F.col("_o.dy")).alias("_cy"),
-            (F.floor(F.col("_plon") / cell) + F.col("_o.dx")).alias("_cx"),
+            F.pmod(lon_cell(F.col("_plon")) + F.col("_o.dx"), F.lit(ring)).alias("_cx"),
         )
-        joined = p_cells.join(t_cells, ["_cy", "_cx"])
+        joined = p_cells.dropDuplicates([point_id, "_cy", "_cx"]).join(t_cells, ["_cy", "_cx"])
         best = joined.select(
             point_id,
             "_plat",

@@ -105,9 +105,9 @@ def test_nearest_target_equals_brute_force_including_far_points(spark):
 
     rnd = random.Random(3)
     pts = [(f"p{i}", 41.6 + rnd.random() * 0.5, -87.9 + rnd.random() * 0.5) for i in range(60)]
-    pts += [("far_north", 70.0, -87.7), ("far_west", 41.8, -120.0), ("far_south", -33.9, 151.2)]
+    pts += [("far_north", 70.0, -87.7), ("far_west", 41.8, -120.0), ("far_south", -33.9, 151.2), ("date_line", -17.0, 179.995)]
     tgt = [(f"t{i:03d}", 41.6 + rnd.random() * 0.5, -87.9 + rnd.random() * 0.5) for i in range(40)]
-    tgt += [("tie_a", 41.0, -88.0), ("tie_b", 41.0, -88.0)]
+    tgt += [("tie_a", 41.0, -88.0), ("tie_b", 41.0, -88.0), ("across", -17.0, -179.995), ("same_side", -17.0, 179.90)]
     pdf = spark.createDataFrame(pts, "point_id string, lat double, lon double")
     tdf = spark.createDataFrame(tgt, "target_id string, lat double, lon double")
     got = {r["point_id"]: (r["target_id"], r["distance_m"]) for r in nearest_target(pdf, tdf).collect()}
