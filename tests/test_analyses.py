@@ -184,3 +184,14 @@ def test_demand_forecast_is_seasonal_mean_of_trailing_weeks(m):
     assert all(r["expected_departures"] == r["history_trips"] / learning.HISTORY_WEEKS for r in rows)
     assert all(r["forecast_hour"].weekday() == (r["day_of_week"] - 1) % 7 and r["forecast_hour"].hour == r["hour"] for r in rows)
     assert total > 0 and start.minute == 0
+
+
+def test_components_on_a_long_chain(spark):
+    """A chain of 1,000 codes is one cluster, whatever the order of its names."""
+    codes = [f"c{(i * 389) % 1000:04d}" for i in range(1000)]
+    links = [(codes[i], f"h{i}") for i in range(999)] + [(codes[i + 1], f"h{i}") for i in range(999)]
+    nodes = spark.createDataFrame([(c,) for c in codes] + [("alone",)], "node string")
+    memberships = spark.createDataFrame(links, "node string, hub string")
+    got = {r["node"]: r["component"] for r in connected_components(nodes, memberships).collect()}
+    assert got.pop("alone") == "alone"
+    assert set(got.values()) == {"c0000"} and len(got) == 1000
