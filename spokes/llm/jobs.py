@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokes.llm import contamination, mixing, near_duplicates, token_files
+from spokes.llm import contamination, mixing, near_duplicates, token_files, toxicity
 from spokes.llm.tables import landed
 
 
+def _fold(doc_id: str, folds: int) -> Column:
+    """The part of the documents that a row belongs to when models are judged."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix with the standard source weights takes."""
     return mixing.mixture(landed(spark, data_dir, "documents"))
@@ -38,3 +44,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to, and its number of links."""
     return near_duplicates.near_duplicates(landed(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that has seen three quarters of the labels.
+
+    ``held_out`` marks the documents whose labels it has not seen.
+    """
+    docs = landed(spark, data_dir, "documents")
+    scored = toxicity.toxicity(docs, toxicity_model(spark, data_dir, docs))
+    held_out = F.coalesce(_fold("doc_id", 4) == 2, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> toxicity.ToxicityModel:
+    """Train on the labelled ``docs`` outside the held-out quarter."""
+    return toxicity.fit(docs, landed(spark, data_dir, "labels").where(_fold("doc_id", 4) != 2))

@@ -95,11 +95,18 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts in order: hash, text index, and first word of each text."""
+    """The words of some texts in order: hash, text index, and first word of each text.
+
+    ``data`` holds the texts' bytes in lower case, with 0 between words, and
+    ``starts`` and ``ends`` each word's place in it.
+    """
 
     hashes: np.ndarray
     text: np.ndarray
     first: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -116,4 +123,4 @@ def words_of(texts: list[bytes]) -> Words:
     text_ends = np.cumsum(np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts)))
     first = np.concatenate([[0], np.searchsorted(starts, text_ends)])
     text = np.repeat(np.arange(len(texts)), np.diff(first))
-    return Words(span_hashes(prefix_hashes(data), starts, ends), text, first)
+    return Words(span_hashes(prefix_hashes(data), starts, ends), text, first, data, starts, ends)
