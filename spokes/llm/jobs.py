@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm import contamination, mixing, near_duplicates, token_files, toxicity
+from spokes.llm import contamination, language, mixing, near_duplicates, token_files, toxicity, vector_search
 from spokes.llm.tables import landed
 
 
@@ -60,3 +60,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> toxicity.ToxicityModel:
     """Train on the labelled ``docs`` outside the held-out quarter."""
     return toxicity.fit(docs, landed(spark, data_dir, "labels").where(_fold("doc_id", 4) != 2))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a model trained on two thirds of them.
+
+    ``held_out`` marks the others.  Every text with a letter gets an answer.
+    """
+    docs = landed(spark, data_dir, "documents")
+    held_out = F.coalesce(_fold("doc_id", 3) == 1, F.lit(False))
+    found = language.languages(docs, language.fit(docs.where(~held_out)), reject=False)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, among all."""
+    vectors = landed(spark, data_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0))
