@@ -20,10 +20,14 @@ _PROBE = "Some words,\tAnd more\r\n\n  12 x's (b) . \x0bEND"
 
 
 class TextEncoder:
-    """Encodes UTF-8 texts; equal to ``Tokenizer.encode`` without special tokens added."""
+    """Encodes UTF-8 texts; equal to ``Tokenizer.encode`` without special tokens added.
 
-    def __init__(self, definition: str) -> None:
+    With ``literal``, the names of special tokens in a text are ordinary text.
+    """
+
+    def __init__(self, definition: str, literal: bool = False) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = literal
         self._special = [t.content.encode().lower() for t in self._tokenizer.get_added_tokens_decoder().values()]
         whole = self._encode([_PROBE])[0]
         self._by_piece = whole == [i for ids in self._encode(_PROBE.split()) for i in ids]
@@ -79,3 +83,7 @@ class TextEncoder:
         ids = pool[np.arange(upto[-1]) + np.repeat(first[at] - upto[:-1], sizes)]
         ends = np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))
         return ids, np.diff(upto[ends], prepend=0)
+
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
+        """The text of each array of IDs."""
+        return self._tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)

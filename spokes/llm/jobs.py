@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.llm import contamination, language, mixing, near_duplicates, token_files, toxicity, vector_search
+from spokes.llm import (
+    chat,
+    contamination,
+    language,
+    main_text,
+    mixing,
+    near_duplicates,
+    token_files,
+    toxicity,
+    vector_search,
+)
 from spokes.llm.tables import landed
 
 
@@ -77,3 +87,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one, among all."""
     vectors = landed(spark, data_dir, "embeddings")
     return vector_search.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.main_texts(landed(spark, data_dir, "pages"))
+
+
+def conversation_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format ``turns`` with the byte-level tokenizer and read every conversation back."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return chat.conversation_digests(chat.formatted_turns(turns, file), file)
