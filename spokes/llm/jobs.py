@@ -14,6 +14,7 @@ from spokes.llm import (
     main_text,
     mixing,
     near_duplicates,
+    repeated_text,
     token_files,
     toxicity,
     vector_search,
@@ -98,3 +99,8 @@ def conversation_digests(turns: DataFrame, tokenizer_dir: str | None = None) ->
     """Format ``turns`` with the byte-level tokenizer and read every conversation back."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return chat.conversation_digests(chat.formatted_turns(turns, file), file)
+
+
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats text found elsewhere, and a digest of what is left."""
+    return repeated_text.without_repeats(landed(spark, data_dir, "documents")).drop("kept")
