@@ -124,3 +124,18 @@ def words_of(texts: list[bytes]) -> Words:
     first = np.concatenate([[0], np.searchsorted(starts, text_ends)])
     text = np.repeat(np.arange(len(texts)), np.diff(first))
     return Words(span_hashes(prefix_hashes(data), starts, ends), text, first, data, starts, ends)
+
+
+def joined(parts: list[Words]) -> Words:
+    """The words of consecutive lists of texts as if they had been found together."""
+    if not parts:
+        return words_of([])
+    texts, words, data = (np.cumsum([0, *sizes[:-1]]) for sizes in zip(*((len(p.counts), len(p.text), len(p.data)) for p in parts)))
+    return Words(
+        np.concatenate([p.hashes for p in parts]),
+        np.concatenate([p.text + n for p, n in zip(parts, texts)]),
+        np.concatenate([[0], *(p.first[1:] + n for p, n in zip(parts, words))]),
+        np.concatenate([p.data for p in parts]),
+        np.concatenate([p.starts + n for p, n in zip(parts, data)]),
+        np.concatenate([p.ends + n for p, n in zip(parts, data)]),
+    )

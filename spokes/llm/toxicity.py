@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spokes.llm.recurrent import CHARACTER_CLASS, CLASSES, Adam, Network
 from spokes.llm.tables import ROW, packed, unpacked
-from spokes.llm.text import Words, slices, texts_of, words_of
+from spokes.llm.text import Words, joined, slices, texts_of, words_of
 from spokes.session import ship_package
 
 #: Words of a window, and from one window's start to the next.
@@ -101,11 +101,18 @@ def _class_shares(words: Words, chosen: np.ndarray) -> np.ndarray:
     return (found.reshape(-1, CLASSES) / length[:, None]).astype(np.float32).reshape(*chosen.shape, CLASSES)
 
 
-def _leaning(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _leaning(parts: list[Words], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words that several texts hold, and how surely each speaks for toxic texts (above 0) or clean ones."""
-    pairs = np.unique(np.stack([words.hashes, words.text.astype(np.uint64)]), axis=1)
-    known, which = np.unique(pairs[0], return_inverse=True)
-    label = toxic[pairs[1].astype(np.int64)]
+    hashes, label, before = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+    for part in parts:
+        order = np.lexsort((part.text, part.hashes))
+        word, text = part.hashes[order], part.text[order]
+        once = np.append(True, (word[1:] != word[:-1]) | (text[1:] != text[:-1]))[: len(word)]
+        hashes.append(word[once])
+        label.append(toxic[before + text[once]])
+        before += len(part.counts)
+    known, which = np.unique(np.concatenate(hashes), return_inverse=True)
+    label = np.concatenate(label)
     held = np.stack([np.bincount(which, label == c, len(known)) for c in (0, 1)])
     known, held = known[held.sum(axis=0) >= KNOWN_FROM], held[:, held.sum(axis=0) >= KNOWN_FROM]
     texts = np.array([[(toxic == 0).sum()], [(toxic == 1).sum()]])
@@ -115,8 +122,9 @@ def _leaning(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def train(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray, seed: int = 7) -> ToxicityModel:
     """Fit a model to texts, their 0/1 labels and the weight of each."""
-    words = words_of(texts)
-    known, leaning = _leaning(words, toxic)
+    parts = [words_of(part) for _, part in slices(texts, _SCORED_BYTES // 4)]
+    words = joined(parts)
+    known, leaning = _leaning(parts, toxic)
     model = ToxicityModel(known, Network.fresh(len(known) + 1, seed))
     if not len(words.hashes):
         return model
@@ -141,7 +149,7 @@ def train(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray, seed: int =
             label, share = toxic[text[part]], weight[text[part]] / weight[text[part]].sum()
             adam.rate = _RATE * (1 - adam.step / _STEPS)
             adam.apply(model.network.gradients(numbers[place], _class_shares(words, place), mask, label, share))
-        worst = model.window_logits(words)[2]
+        worst = np.concatenate([model.window_logits(part)[2] for part in parts])
     return model
 
 
