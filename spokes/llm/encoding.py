@@ -8,14 +8,26 @@ that.  Other tokenizers encode whole texts.
 
 from __future__ import annotations
 
+import re
 from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces remembered per worker before the memory is started afresh.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
+#: A lower-case word of ASCII and Latin-1 letters, perhaps with one mark after it.
+_PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([.,]?)")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letters that byte-level models write for bytes: printable ones as they are, the rest from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {b: chr(256 + n) for n, b in enumerate(b for b in range(256) if b not in printable)}
+
+
+_LETTERS = _byte_letters()
 _PROBE = "Some words,\tAnd more\r\n\n  12 x's (b) . \x0bEND"
 
 
@@ -32,6 +44,8 @@ class TextEncoder:
         whole = self._encode([_PROBE])[0]
         self._by_piece = whole == [i for ids in self._encode(_PROBE.split()) for i in ids]
         self._any_case = self._by_piece and whole == self._encode([_PROBE.lower()])[0]
+        self._marks = {m: self._encode([m.decode()])[0] if m else [] for m in (b"", b".", b",")}
+        self._model = self._any_case and self._agrees("caf\xe9\xe0,".encode())
         self.highest_id = self._tokenizer.get_vocab_size(with_added_tokens=True) - 1
         self._forget()
 
@@ -42,17 +56,27 @@ class TextEncoder:
         self._known: dict[bytes, int] = {}
         self._ids, self._first = array("I"), array("q", [0])
 
+    def _plain_ids(self, piece: bytes) -> list[int] | None:
+        """The IDs of a plain word, straight from the tokenizer's model."""
+        word = _PLAIN.fullmatch(piece)
+        if word:
+            letters = word[1].decode("latin-1").translate(_LETTERS)
+            return [t.id for t in self._tokenizer.model.tokenize(letters)] + self._marks[word[2]]
+        return None
+
+    def _agrees(self, piece: bytes) -> bool:
+        return self._plain_ids(piece) == self._encode([piece.decode()])[0]
+
     def _learn(self, pieces: set[bytes]) -> None:
-        plain = self._any_case and self._tokenizer.model.tokenize
         rest = []
         for piece in pieces:
-            # One run of lower-case ASCII letters is one word to the tokenizer's model.
-            if plain and piece.isalpha() and piece.islower():
-                self._ids.extend([t.id for t in plain(piece.decode())])
-                self._known[piece] = len(self._first) - 1
-                self._first.append(len(self._ids))
-            else:
+            ids = self._plain_ids(piece) if self._model else None
+            if ids is None:
                 rest.append(piece)
+                continue
+            self._ids.extend(ids)
+            self._known[piece] = len(self._first) - 1
+            self._first.append(len(self._ids))
         for piece, ids in zip(rest, self._encode([p.decode() for p in rest]) if rest else []):
             self._ids.extend(ids)
             self._known[piece] = len(self._first) - 1
