@@ -6,16 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Wall-clock text 'YYYY-MM-DD HH:MM:SS' with an optional fraction.
-_WALLCLOCK = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+_WALLCLOCK = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def parse_wallclock(c: Column) -> Column:
     """Parse wall-clock text to ``timestamp_ntz``; other text gives NULL.
 
-    Far years such as 2052 parse.  Surrounding spaces are ignored.
+    Far years such as 2052 parse.
     """
-    s = F.trim(c)
-    return F.when(s.rlike(_WALLCLOCK), s.try_cast("timestamp_ntz"))
+    return F.when(c.rlike(_WALLCLOCK), c.try_cast("timestamp_ntz"))
 
 
 def parse_double(c: Column) -> Column:

@@ -466,7 +466,6 @@ def incremental_month_merge(spark: SparkSession, data_dir: str, base_months: str
     fact_path = shared_path(spark, "tables", "fct_trips_incremental", new_token())
     base = core.fct_trips(Models(raw.where(F.col("source_month").isin(*chosen))).stg_trips)
     base.write.mode("overwrite").partitionBy("source_month").parquet(fact_path)
-    pipeline.merge_month(raw, fact_path, month)
     return pipeline.merge_month(raw, fact_path, month)
 
 
@@ -479,7 +478,7 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_common.file_stream(spark, data_dir, RAW_TRIPS_SCHEMA, "raw_trips.parquet")
+    return stream_common.table_stream(spark, data_dir, tables.RAW_TRIPS, RAW_TRIPS_SCHEMA)
 
 
 def stream_trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,7 +508,7 @@ def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives loaded as they arrive; bad ones quarantined."""
     out, ckpt = _stream_dirs(spark, "stream_delivery_ingest")
-    stream = stream_common.file_stream(spark, data_dir, TRIP_DELIVERIES_SCHEMA, "trip_deliveries.parquet")
+    stream = stream_common.table_stream(spark, data_dir, tables.TRIP_DELIVERIES, TRIP_DELIVERIES_SCHEMA)
     return stream_deliveries.stream_delivery_ingest(stream, f"{out}/landed", f"{out}/quarantine", ckpt)
 
 

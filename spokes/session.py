@@ -7,7 +7,6 @@ leaves the setting unset (tests, a laptop) gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -29,6 +28,10 @@ def shared_root(spark: SparkSession) -> str:
     app = spark.sparkContext.applicationId
     if not root:
         root = _LOCAL_ROOTS.get(app)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local["):
+        raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that all machines of the cluster share")
     if not root:
         root = tempfile.mkdtemp(prefix="spokes-")
         _LOCAL_ROOTS[app] = root
@@ -48,20 +51,6 @@ def new_token() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def scratch_path(spark: SparkSession, job: str) -> str:
-    """A fresh folder below the shared root for one run of ``job``."""
-    return shared_path(spark, "scratch", job, new_token())
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from spokes.sources.tables import table_path
+
 BATCH = "batch_id"
 
 
@@ -36,6 +38,15 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A landed table as a stream of its files, be it one file or a folder of them.
+
+    The braces make the path a pattern, which may match either.
+    """
+    folder, _, table = table_path(data_dir, name).rpartition("/")
+    return file_stream(spark, f"{folder}/{{{table}}}", schema)
+
+
 PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"

@@ -211,3 +211,17 @@ def test_checksums_and_duplicates(spark):
 
     sha = {r["archive_name"]: (r["sha256"], r["size_bytes"]) for r in got}
     assert sha["202502-z.zip"] == (hashlib.sha256(b"zz").hexdigest(), 2)
+
+
+def test_archive_with_damaged_data_is_corrupt(spark):
+    """One byte of the stored CSV is changed on purpose, so that its checksum no longer fits."""
+    held = io.BytesIO()
+    with zipfile.ZipFile(held, "w", zipfile.ZIP_STORED) as z:
+        z.writestr("202501-tripdata.csv", csv_text(list(TRIP_COLUMNS), [["x"] * 13] * 50))
+    good = held.getvalue()
+    at = good.rindex(b"x,x")
+    damaged = good[:at] + b"y" + good[at + 1 :]
+    rows = deliveries(spark, {"202501-tripdata-a.zip": good, "202501-tripdata-b.zip": damaged})
+    status = {r["archive_name"]: r["status"] for r in archives.delivery_check(rows).collect()}
+    assert status == {"202501-tripdata-a.zip": "ok", "202501-tripdata-b.zip": "corrupt"}
+    assert {r["source_file"] for r in archives.archive_trip_rows(rows).collect()} == {"202501-tripdata-a.zip"}

@@ -88,3 +88,14 @@ def test_stream_delivery_ingest_equals_batch_and_quarantines(spark, sf0001, scra
         common.file_stream(spark, src, TRIP_DELIVERIES, max_files_per_trigger=1), f"{scratch}/landed", f"{scratch}/quarantine", f"{scratch}/ckpt"
     )
     assert again.count() == got.count()
+
+
+def test_jobs_stream_a_table_of_several_files(spark, sf0001, scratch):
+    """A landed table written by Spark is a folder of files; the result is that of a single file."""
+    from spokes import jobs
+
+    spark.read.parquet(f"{sf0001}/raw_trips.parquet").repartition(3).write.parquet(f"{scratch}/raw_trips.parquet")
+    one = jobs.stream_hourly_demand(spark, sf0001)
+    many = jobs.stream_hourly_demand(spark, scratch)
+    assert one.count() == many.count() > 0
+    assert one.exceptAll(many).count() == 0
