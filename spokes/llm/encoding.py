@@ -15,7 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces remembered per worker before the memory is started afresh.
-REMEMBERED = 150_000
+REMEMBERED = 100_000
 
 #: A lower-case word of ASCII and Latin-1 letters, perhaps with one mark after it.
 _PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([.,]?)")

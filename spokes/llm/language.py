@@ -29,7 +29,7 @@ UNKNOWN = "und"
 
 _EPOCHS, _RATE = 12, 4.0
 _SPREAD = np.uint32(2654435761)
-_SCORED_BYTES = 1 << 20
+_SCORED_BYTES = 1 << 18
 
 
 def _pieces(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

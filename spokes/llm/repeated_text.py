@@ -178,7 +178,8 @@ def _crowded_spans(passages: DataFrame) -> DataFrame:
 
 def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
     rows = []
-    for t, found in zip(texts_of(text), spans.to_pylist()):
+    for t, found in zip(texts_of(text), spans):
+        t, found = t.as_py(), found.as_py()
         change = np.zeros(len(t) + 1, np.int64)
         for span in found:
             change[span["first"]] += 1

@@ -36,21 +36,25 @@ def _lowered() -> np.ndarray:
 LOWERED = _lowered()
 
 
-def texts_of(column: pa.Array) -> list[bytes]:
+def texts_of(column: pa.Array) -> pa.Array:
     """The UTF-8 bytes of each text; NULL gives an empty text."""
-    return pc.fill_null(column.cast(pa.large_binary()), b"").to_pylist()
+    return pc.fill_null(column.cast(pa.large_binary()), b"")
 
 
-def slices(texts: list[bytes], limit: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
-    """Consecutive texts of at most ``limit`` bytes together, with the first one's index."""
+def slices(texts: pa.Array | list[bytes], limit: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Consecutive texts of at most ``limit`` bytes together, with the first one's index.
+
+    Texts of an Arrow array are copied slice by slice only.
+    """
+    arrow = isinstance(texts, pa.Array)
     first, held = 0, 0
-    for i, text in enumerate(texts):
-        if i > first and held + len(text) > limit:
-            yield first, texts[first:i]
+    for i, size in enumerate(pc.binary_length(texts).to_pylist() if arrow else map(len, texts)):
+        if i > first and held + size > limit:
+            yield first, texts[first:i].to_pylist() if arrow else texts[first:i]
             first, held = i, 0
-        held += len(text)
+        held += size
     if first < len(texts):
-        yield first, texts[first:]
+        yield first, texts[first:].to_pylist() if arrow else texts[first:]
 
 
 class _Powers:

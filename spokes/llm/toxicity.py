@@ -32,7 +32,7 @@ KNOWN_FROM = 3
 THRESHOLD = 0.3
 
 _STEPS, _STEPS_PER_CHOICE, _BATCH, _RATE = 240, 60, 256, 0.01
-_AT_ONCE, _SCORED_BYTES = 2048, 1 << 20
+_AT_ONCE, _SCORED_BYTES = 2048, 1 << 18
 
 
 def _windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +122,7 @@ def _leaning(parts: list[Words], toxic: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def train(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray, seed: int = 7) -> ToxicityModel:
     """Fit a model to texts, their 0/1 labels and the weight of each."""
-    parts = [words_of(part) for _, part in slices(texts, _SCORED_BYTES // 4)]
+    parts = [words_of(part) for _, part in slices(texts, _SCORED_BYTES)]
     words = joined(parts)
     known, leaning = _leaning(parts, toxic)
     model = ToxicityModel(known, Network.fresh(len(known) + 1, seed))
