@@ -30,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
         root = _LOCAL_ROOTS.get(app)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and not spark.sparkContext.master.startswith("local["):
+    if not root and spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that all machines of the cluster share")
     if not root:
         root = tempfile.mkdtemp(prefix="spokes-")
