@@ -70,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
 
     df = getattr(jobs, args.name)(spark, args.landed)
     if args.out:
-        writer = df.write.mode("overwrite")
+        writer = df.write
         if args.format == "csv":
             writer.options(header="true", escape='"').csv(args.out)
         else:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.plans import analytics, core, feed_history, learning, pipeline, quality, reports, stations
+from spokes.plans import analytics, core, feed_history, learning, pipeline, quality, redeliveries, reports, stations, usage_groups
 from spokes.plans.models import Models
 from spokes.schemas import RAW_TRIPS as RAW_TRIPS_SCHEMA
 from spokes.schemas import TRIP_DELIVERIES as TRIP_DELIVERIES_SCHEMA
@@ -31,6 +31,11 @@ def _models(spark: SparkSession, data_dir: str) -> Models:
     return Models.read(spark, data_dir)
 
 
+def _stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip fact written once, for jobs that read it several times."""
+    return store(_models(spark, data_dir).fct_trips, "fct_trips", ["source_month"])
+
+
 # ---------------------------------------------------------------- staging
 
 
@@ -231,6 +236,17 @@ def geo_station_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.geo_station_crosswalk(m.fct_trips, m.dim_station, m.stg_stations)
 
 
+def crosswalk_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often matching stations by position picks the wrong one, per distance limit."""
+    m = _models(spark, data_dir)
+    return stations.crosswalk_error_rate(m.fct_trips, m.dim_station, m.stg_stations)
+
+
+def station_usage_groups(spark: SparkSession, data_dir: str, groups: int = 4) -> DataFrame:
+    """Start stations grouped by the hours in which they are used."""
+    return usage_groups.station_usage_groups(_models(spark, data_dir).fct_trips, groups)
+
+
 # ---------------------------------------------------------------- analysis
 
 
@@ -246,7 +262,7 @@ def late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_ride_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride IDs repeated in the fact and the columns that differ."""
-    return analytics.conflicting_ride_ids(_models(spark, data_dir).fct_trips)
+    return analytics.conflicting_ride_ids(_stored_fact(spark, data_dir))
 
 
 def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,6 +382,30 @@ def delivery_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.delivery_checksums(tables.trip_deliveries(spark, data_dir))
 
 
+def _versions(spark: SparkSession, data_dir: str) -> redeliveries.Versions:
+    return redeliveries.Versions.of(tables.trip_deliveries(spark, data_dir), tables.trip_redeliveries(spark, data_dir))
+
+
+def resent_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trip rows of all deliveries, resent archives replacing what they correct.
+
+    Rejected archives are stored with their status as ``rejected_archives``.
+    """
+    versions = _versions(spark, data_dir)
+    store(redeliveries.rejected(versions), "rejected_archives")
+    return store(redeliveries.current_trip_rows(versions), "landed_trips", ["source_month"])
+
+
+def repeat_delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows found in more than one archive of the same month."""
+    return redeliveries.repeat_delivery_overlap(_versions(spark, data_dir))
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides that each resent archive added, withdrew or changed."""
+    return redeliveries.redelivery_changes(_versions(spark, data_dir))
+
+
 # ------------------------------------------------------------ feed history
 
 
@@ -379,6 +419,13 @@ def feed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_history.feed_snapshot_diff(tables.feed_snapshots(spark, data_dir))
 
 
+def trip_station_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with their start station's feed attributes as they stood when the trip began."""
+    m = _models(spark, data_dir)
+    history = feed_history.feed_snapshot_history(tables.feed_snapshots(spark, data_dir))
+    return feed_history.trip_station_as_of(m.fct_trips, m.dim_station, history)
+
+
 # ---------------------------------------------------------------- pipeline
 
 
@@ -462,11 +509,9 @@ def resume_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_month_merge(spark: SparkSession, data_dir: str, base_months: str | None = None, month: str = "202504") -> DataFrame:
     """Merge one month into a stored fact built from other months."""
     raw = tables.raw_trips(spark, data_dir)
-    chosen = month_source.parse_months(base_months)
-    fact_path = shared_path(spark, "tables", "fct_trips_incremental", new_token())
-    base = core.fct_trips(Models(raw.where(F.col("source_month").isin(*chosen))).stg_trips)
-    base.write.mode("overwrite").partitionBy("source_month").parquet(fact_path)
-    return pipeline.merge_month(raw, fact_path, month)
+    catalog = shared_path(spark, "tables", "fct_trips_incremental", new_token())
+    pipeline.merge_months(raw, catalog, base_months)
+    return pipeline.merge_months(raw, catalog, month)
 
 
 # --------------------------------------------------------------- streaming
@@ -517,14 +562,20 @@ def stream_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member probability of each 202504-202506 trip from a model fit on earlier months."""
-    fact = store(_models(spark, data_dir).fct_trips, "fct_trips", ["source_month"])
+    fact = _stored_fact(spark, data_dir)
     model_path = shared_path(spark, "models", "segment_classifier", new_token())
     return learning.segment_classifier(fact, model_path)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected hourly departures per station for the week after the data."""
-    return learning.demand_forecast(_models(spark, data_dir).fct_trips)
+    fact = _stored_fact(spark, data_dir)
+    return learning.demand_forecast(fact, learning.forecast_start(fact))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the hourly demand forecast on weeks it has not seen."""
+    return learning.forecast_backtest(_stored_fact(spark, data_dir))
 
 
 # ------------------------------------------------------------------ added

@@ -39,18 +39,25 @@ def repeated_values(df: DataFrame, table: str, column: str) -> DataFrame:
     )
 
 
-def unexpected_values(df: DataFrame, table: str, column: str, allowed: Sequence) -> DataFrame:
-    """Distinct non-NULL values outside ``allowed`` (exact, case-sensitive)."""
-    return (
-        df.where(F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .select(
-            F.lit(table).alias("table_name"),
+def unexpected_values(df: DataFrame, table: str, allowed: dict[str, Sequence]) -> DataFrame:
+    """Distinct non-NULL values outside each column's ``allowed`` set (exact, case-sensitive).
+
+    One grouped count over all named columns serves every set.
+    """
+    counted = df.groupBy(*allowed).agg(F.count(F.lit(1)).alias("_n"))
+    values = [
+        F.struct(
             F.lit(column).alias("column_name"),
             F.col(column).cast("string").alias("value"),
-            "occurrences",
+            (~F.col(column).isin(*ok)).alias("_bad"),
         )
+        for column, ok in allowed.items()
+    ]
+    return (
+        counted.select("_n", F.inline(F.array(*values)))
+        .where("_bad")
+        .groupBy(F.lit(table).alias("table_name"), "column_name", "value")
+        .agg(F.sum("_n").alias("occurrences"))
     )
 
 

@@ -279,11 +279,13 @@ QUANTILE_ACCURACY = 1000
 def duration_quantiles(fact: DataFrame) -> DataFrame:
     """Approximate median, p90 and p99 of valid durations per segment and bike type."""
     v = F.col("valid_duration_seconds")
-    g = fact.where(v.isNotNull()).groupBy("member_casual", "rideable_type").agg(
-        F.count(F.lit(1)).alias("valid_trips"),
+    # The aggregates skip NULLs.  A filter on the duration would move below the
+    # de-duplication and parse every landed row's times a second time.
+    g = fact.groupBy("member_casual", "rideable_type").agg(
+        F.count(v).alias("valid_trips"),
         F.percentile_approx(v, [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q"),
     )
-    return g.select(
+    return g.where(F.col("valid_trips") > 0).select(
         "member_casual",
         "rideable_type",
         "valid_trips",
@@ -294,7 +296,7 @@ def duration_quantiles(fact: DataFrame) -> DataFrame:
 
 
 # Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.005
 
 
 def approx_distinct_rides(stg: DataFrame) -> DataFrame:
@@ -324,10 +326,10 @@ def trip_duration_histogram(fact: DataFrame) -> DataFrame:
     """
     v = F.col("valid_duration_seconds")
     start = F.least(F.floor(v / DURATION_BIN_SECONDS) * DURATION_BIN_SECONDS, F.lit(DURATION_OVERFLOW_SECONDS)).cast("long")
-    g = fact.where(v.isNotNull()).groupBy("member_casual", "rideable_type", start.alias("bin_start_seconds")).agg(
-        F.count(F.lit(1)).alias("trip_count")
+    g = fact.groupBy("member_casual", "rideable_type", start.alias("bin_start_seconds")).agg(
+        F.count(v).alias("trip_count")
     )
-    return g.select(
+    return g.where(F.col("trip_count") > 0).select(
         "member_casual",
         "rideable_type",
         "bin_start_seconds",

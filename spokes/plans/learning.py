@@ -6,6 +6,10 @@ aggregations) over the whole fact; nothing is sampled or collected.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -13,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokes.functions import day_of_week, haversine_m
+from spokes.functions import day_of_week, haversine_m, seconds_between, yyyymm
 
 MEMBER, CASUAL = "member", "casual"
 # Months used for training and for scoring.
@@ -69,7 +73,7 @@ def fit_segment_classifier(fact: DataFrame, model_path: str) -> PipelineModel:
     """Train on the training months only and store the fitted model."""
     train = labelled(fact).where(_between(F.col("source_month"), TRAIN_MONTHS))
     model = classifier_pipeline().fit(train)
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     return model
 
 
@@ -90,41 +94,100 @@ def segment_classifier(fact: DataFrame, model_path: str) -> DataFrame:
     return score_segments(fact, fit_segment_classifier(fact, model_path))
 
 
-# Weeks of history averaged per weekday-hour cell.
-HISTORY_WEEKS = 8
 HORIZON_HOURS = 168
+# A past week counts half as much as one this many weeks later.
+HALF_LIFE_WEEKS = 4
 
 
-def demand_forecast(fact: DataFrame, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """Expected departures per known station for each hour of the coming week.
+def forecast_start(fact: DataFrame) -> dt.datetime | None:
+    """The full hour after the last trip start; None without trips.
 
-    The week starts at the hour after the last trip start filed in its own
-    or an earlier delivery month.  Each (station, weekday, hour) cell's
-    forecast is its mean hourly departures over the trailing ``weeks`` weeks,
-    hours without trips counting as zero; cells without history forecast
-    zero and are left out.  Each cell maps to exactly one hour of the coming
-    week by arithmetic, so no station-by-hour grid is ever joined.
+    Trips dated after their own delivery month carry a mistyped date and do
+    not set the clock.
     """
-    sane = fact.where(F.format_string("%04d%02d", F.year("started_at"), F.month("started_at")) <= F.col("source_month"))
-    last = sane.agg(F.max("started_at")).scalar()
-    start = F.make_timestamp_ntz(F.year(last), F.month(last), F.dayofmonth(last), F.hour(last), F.lit(0), F.lit(0)) + F.expr("INTERVAL 1 HOUR")
-    since = start - F.make_interval(weeks=F.lit(weeks))
-    history = sane.where(
-        (F.col("started_at") >= since) & (F.col("started_at") < start) & (F.col("start_station_key") != "unknown")
-    )
-    cells = history.groupBy(
+    dated = fact.where(yyyymm(F.col("started_at")) <= F.col("source_month"))
+    last = dated.agg(F.max("started_at")).first()[0]
+    return last and last.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
+
+
+def demand_forecast(fact: DataFrame, start: dt.datetime | None) -> DataFrame:
+    """Expected departures per known station for each of the 168 hours from ``start``.
+
+    An hour's forecast is the mean of the station's departures in the same
+    hour of all past weeks since its first trip, recent weeks weighing more;
+    hours without trips count as zero.  Only trips before ``start`` (a full
+    hour) are used.  ``history_trips`` counts an hour's past trips and
+    ``last_week_trips`` those of exactly seven days before.  Without a start
+    there are no rows.
+    """
+    begin = F.lit(start).cast("timestamp_ntz")
+    # 1 is the hour just before the start, and week 1 the 168 hours before it.
+    hours_back = F.ceil(seconds_between(F.col("started_at"), begin) / 3600)
+    past = fact.where((F.col("started_at") < begin) & (F.col("start_station_key") != "unknown")).select(
         F.col("start_station_key").alias("station_key"),
-        day_of_week(F.col("started_at").cast("date")).alias("day_of_week"),
-        F.hour("started_at").cast("long").alias("hour"),
-    ).agg(F.count(F.lit(1)).alias("trips"))
-    start_dow = day_of_week(start.cast("date"))
-    start_hour = F.hour(start).cast("long")
-    ahead = F.pmod((F.col("day_of_week") - start_dow) * 24 + F.col("hour") - start_hour, F.lit(HORIZON_HOURS))
-    return cells.select(
+        F.pmod(-hours_back, F.lit(HORIZON_HOURS)).cast("int").alias("ahead"),
+        F.ceil(hours_back / HORIZON_HOURS).alias("week"),
+    )
+    decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
+    hours = past.groupBy("station_key", "ahead").agg(
+        F.sum(F.pow(F.lit(decay), F.col("week") - 1)).alias("weighted_trips"),
+        F.count(F.lit(1)).alias("history_trips"),
+        F.count_if(F.col("week") == 1).alias("last_week_trips"),
+        F.max("week").alias("weeks"),
+    )
+    # At most 168 entries per station.
+    by_ahead = F.map_from_entries(
+        F.collect_list(F.struct("ahead", F.struct("weighted_trips", "history_trips", "last_week_trips")))
+    )
+    known = hours.groupBy("station_key").agg(by_ahead.alias("hours"), F.max("weeks").alias("weeks"))
+    week = known.select(
+        "station_key",
+        ((1 - F.pow(F.lit(decay), "weeks")) / (1 - decay)).alias("total_weight"),
+        "hours",
+        F.explode(F.sequence(F.lit(0), F.lit(HORIZON_HOURS - 1))).alias("ahead"),
+    ).withColumn("past", F.try_element_at("hours", "ahead"))
+    at = begin + F.make_dt_interval(hours=F.col("ahead"))
+    return week.select(
         "station_key",
-        (start + F.make_dt_interval(hours=ahead.cast("int"))).alias("forecast_hour"),
-        "day_of_week",
-        "hour",
-        (F.col("trips") / F.lit(float(weeks))).alias("expected_departures"),
-        F.col("trips").cast("long").alias("history_trips"),
+        at.alias("forecast_hour"),
+        day_of_week(at.cast("date")).alias("day_of_week"),
+        F.hour(at).cast("long").alias("hour"),
+        (F.coalesce("past.weighted_trips", F.lit(0.0)) / F.col("total_weight")).alias("expected_departures"),
+        F.coalesce("past.history_trips", F.lit(0)).cast("long").alias("history_trips"),
+        F.coalesce("past.last_week_trips", F.lit(0)).cast("long").alias("last_week_trips"),
     )
+
+
+# Mondays of the weeks that the forecast is tested on.
+BACKTEST_WEEKS = tuple(dt.datetime(2025, 6, day) for day in (2, 9, 16, 23))
+
+
+def forecast_backtest(fact: DataFrame, weeks: Sequence[dt.datetime] = BACKTEST_WEEKS) -> DataFrame:
+    """Forecast each week from the trips before it and compare with what happened.
+
+    One row per week: its station-hours, actual and forecast departures, and
+    the root mean squared errors of the forecast and of repeating the
+    week before.
+    """
+    started = F.col("started_at")
+    hour = started - F.make_dt_interval(mins=F.minute(started), secs=F.date_part(F.lit("SECOND"), started))
+    actual = fact.groupBy(
+        F.col("start_station_key").alias("station_key"), hour.alias("forecast_hour")
+    ).agg(F.count(F.lit(1)).alias("actual"))
+
+    def tested(start: dt.datetime) -> DataFrame:
+        begin = F.lit(start).cast("timestamp_ntz")
+        end = F.lit(start + dt.timedelta(hours=HORIZON_HOURS)).cast("timestamp_ntz")
+        during = actual.where((F.col("forecast_hour") >= begin) & (F.col("forecast_hour") < end))
+        both = demand_forecast(fact, start).join(during, ["station_key", "forecast_hour"], "left")
+        n = F.coalesce("actual", F.lit(0))
+        return both.agg(
+            F.lit(start.date()).alias("week_start"),
+            F.count(F.lit(1)).alias("station_hours"),
+            F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("actual_departures"),
+            F.coalesce(F.sum("expected_departures"), F.lit(0.0)).alias("forecast_departures"),
+            F.sqrt(F.avg(F.pow(F.col("expected_departures") - n, F.lit(2)))).alias("forecast_rmse"),
+            F.sqrt(F.avg(F.pow(F.col("last_week_trips") - n, F.lit(2)))).alias("repeat_rmse"),
+        )
+
+    return reduce(DataFrame.unionByName, [tested(w) for w in weeks])

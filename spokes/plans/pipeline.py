@@ -4,13 +4,17 @@
 station feed into the raw catalog; ``build`` turns the newest raw run into
 the star schema and marts in the built catalog; ``run_checks`` runs the 41
 data checks over the stored tables; ``export`` writes the three reports.
-Every stage publishes all of its tables together (see
-:mod:`spokes.sinks.runs`), so readers never see a half-written run.
+A finished build publishes its tables together with the raw tables they came
+from (see :mod:`spokes.sinks.runs`), so readers never see a half-written run
+or a mix of two.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +22,15 @@ from pyspark.sql import functions as F
 from spokes.plans import marts, quality, reports
 from spokes.plans.core import fct_trips
 from spokes.plans.models import Models
+from spokes.session import new_token
 from spokes.sinks import runs
 from spokes.sinks.export import write_csv_file
 from spokes.sources import archives
 from spokes.sources.feed import CURRENT_FEED, current_feed, feed_check, feed_explode
 from spokes.sources.months import MonthSelectionError, parse_months
 
+log = logging.getLogger(__name__)
+
 RAW_TRIPS = "raw_trips"
 RAW_STATIONS = "raw_stations"
 BUILT_TABLES = (
@@ -87,8 +94,8 @@ def ingest(
     """
     spark = deliveries.sparkSession
     chosen = parse_months(months)
-    starts = F.substring("archive_name", 1, 6)
-    picked = deliveries.where(starts.isin(*chosen))
+    # Prefix tests reach the Parquet scan, so other months' archives are not read.
+    picked = deliveries.where(reduce(or_, [F.col("archive_name").startswith(m) for m in chosen]))
     inspection = archives.inspect_deliveries(picked).cache()
     try:
         summary = inspection.groupBy("source_month").agg(
@@ -147,19 +154,28 @@ def load_counts(trips: DataFrame, stations: DataFrame | None, months: tuple[str,
 # ------------------------------------------------------------------- build
 
 
-def build(raw_trips: DataFrame, raw_stations: DataFrame, warehouse: Warehouse, stop_after: str | None = None) -> DataFrame:
+def build(
+    raw_trips: DataFrame,
+    raw_stations: DataFrame,
+    warehouse: Warehouse,
+    stop_after: str | None = None,
+    raw_tables: dict[str, dict] | None = None,
+) -> DataFrame:
     """Build staging views and the six stored tables into a new built run.
 
     The fact and the date dimension are stored first and read back, so the
     marts aggregate the stored fact instead of recomputing its
     de-duplication.  Staging models become temporary views ``stg_trips`` and
     ``stg_stations``; stored tables are registered under their own names.
-    Returns ``model_name, materialization, row_count``.
+    ``raw_tables`` are the stored raw tables to publish with them.  Nothing
+    changes for readers before all tables are complete.  Returns
+    ``model_name, materialization, row_count``.
+
+    ``stop_after`` names a table after which the run stops unpublished, as an
+    interrupted run would.
     """
     spark = raw_trips.sparkSession
     m = Models(raw_trips, raw_stations)
-    m.stg_trips.createOrReplaceTempView("stg_trips")
-    m.stg_stations.createOrReplaceTempView("stg_stations")
     run = runs.Run(spark, warehouse.built)
     stored: dict[str, DataFrame] = {}
 
@@ -179,8 +195,9 @@ def build(raw_trips: DataFrame, raw_stations: DataFrame, warehouse: Warehouse, s
         put("mart_bike_mix", marts.mart_bike_mix(fact))
     except _Stopped:
         return model_counts(m, stored)
+    run.include(raw_tables or {})
     run.publish()
-    for name, df in stored.items():
+    for name, df in {"stg_trips": m.stg_trips, "stg_stations": m.stg_stations, **stored}.items():
         df.createOrReplaceTempView(name)
     return model_counts(m, stored)
 
@@ -225,20 +242,20 @@ class Stored:
 
 
 def published(spark: SparkSession, warehouse: Warehouse) -> Stored:
-    """The newest published raw and built tables of ``warehouse``."""
-    raw = runs.published_tables(spark, warehouse.raw)
-    built = runs.published_tables(spark, warehouse.built)
-    if not raw or not built:
+    """The newest built tables of ``warehouse`` and the raw tables they came from."""
+    found = snapshot(spark, warehouse)
+    if RAW_TRIPS not in found:
         raise RuntimeError(f"no published warehouse in {warehouse.root}")
-    return Stored(raw[RAW_TRIPS], raw[RAW_STATIONS], built)
+    return Stored(found[RAW_TRIPS], found[RAW_STATIONS], {t: found[t] for t in BUILT_TABLES})
 
 
-def build_published_raw(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+def build_published_raw(spark: SparkSession, warehouse: Warehouse, stop_after: str | None = None) -> DataFrame:
     """Build from the newest published raw run of ``warehouse``."""
-    raw = runs.published_tables(spark, warehouse.raw)
-    if not raw:
+    meta = runs.latest_tables(spark, warehouse.raw)
+    if not meta:
         raise RuntimeError(f"no published raw tables in {warehouse.raw}")
-    return build(raw[RAW_TRIPS], raw[RAW_STATIONS], warehouse)
+    raw = {name: runs.read_table(spark, m["path"], m) for name, m in meta.items()}
+    return build(raw[RAW_TRIPS], raw[RAW_STATIONS], warehouse, stop_after, meta)
 
 
 # ------------------------------------------------------------ check, export
@@ -274,9 +291,12 @@ STAGES = ("ingest", "build", "test", "export")
 def end_to_end(deliveries: DataFrame, feeds: DataFrame, warehouse: Warehouse, months: str | None = None) -> DataFrame:
     """Ingest, build, test and export in order, stopping at the first failure.
 
-    A failed test stage keeps the built tables but blocks the export.
+    A failed test stage keeps the built tables but blocks the export, which
+    goes to a new folder below ``warehouse.exports``.  The reason of a failure
+    is logged.
     """
     spark = deliveries.sparkSession
+    exports = f"{warehouse.exports}/{new_token()}"
     status: dict[str, str] = {}
 
     def attempt(stage: str, fn) -> bool:
@@ -285,7 +305,8 @@ def end_to_end(deliveries: DataFrame, feeds: DataFrame, warehouse: Warehouse, mo
             return False
         try:
             ok = fn()
-        except Exception:  # any failure of a stage stops the run at that stage
+        except Exception as error:  # any failure of a stage stops the run at that stage
+            log.error("stage %s failed: %s", stage, error)
             ok = False
         status[stage] = SUCCEEDED if ok is not False else FAILED
         return status[stage] == SUCCEEDED
@@ -293,7 +314,7 @@ def end_to_end(deliveries: DataFrame, feeds: DataFrame, warehouse: Warehouse, mo
     attempt("ingest", lambda: ingest(deliveries, feeds, warehouse, months) is not None)
     attempt("build", lambda: build_published_raw(spark, warehouse) is not None)
     attempt("test", lambda: run_checks(published(spark, warehouse)).where(~F.col("passed")).limit(1).count() == 0)
-    attempt("export", lambda: export(published(spark, warehouse), warehouse.exports).count() == len(REPORT_FILES))
+    attempt("export", lambda: export(published(spark, warehouse), exports).count() == len(REPORT_FILES))
     return spark.createDataFrame(
         [(i + 1, s, status[s]) for i, s in enumerate(STAGES)], "stage_order long, stage_name string, status string"
     )
@@ -306,12 +327,12 @@ STORED = (RAW_TRIPS, RAW_STATIONS, *BUILT_TABLES)
 
 def snapshot(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Every stored table readers currently see, by name."""
-    return {**runs.published_tables(spark, warehouse.raw), **runs.published_tables(spark, warehouse.built)}
+    return runs.published_tables(spark, warehouse.built)
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """Equal as multisets of rows (order ignored, multiplicities kept)."""
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+    return a.count() == b.count() and a.exceptAll(b).limit(1).count() == 0
 
 
 def ingest_and_build(deliveries: DataFrame, feeds: DataFrame, warehouse: Warehouse, months: str | None = None) -> None:
@@ -340,14 +361,15 @@ def resume_after_failure(
 ) -> DataFrame:
     """A complete run, a stopped run, then the restart, compared with a clean run.
 
-    The stopped run writes raw trips and stops before publishing; readers must
-    still see the first run.  The restart must equal an uninterrupted run of
+    The stopped run loads its raw tables and stops within the build; readers
+    must still see the first run.  The restart must equal an uninterrupted run of
     the same months built in the ``clean`` warehouse.
     """
     spark = deliveries.sparkSession
     ingest_and_build(deliveries, feeds, warehouse, first_months)
     before = {t: df.count() for t, df in snapshot(spark, warehouse).items()}
-    ingest(deliveries, feeds, warehouse, next_months, stop_after=RAW_TRIPS)
+    ingest(deliveries, feeds, warehouse, next_months)
+    build_published_raw(spark, warehouse, stop_after="fct_trips")
     after_stop = {t: df.count() for t, df in snapshot(spark, warehouse).items()}
     if after_stop != before:
         raise RuntimeError("a stopped run changed what readers see")
@@ -367,17 +389,19 @@ def resume_after_failure(
 # -------------------------------------------------------- incremental merge
 
 
-def merge_month(raw_trips: DataFrame, fact_path: str, month: str) -> DataFrame:
-    """Add or replace one delivery month in a stored fact partitioned by month.
+def merge_months(raw_trips: DataFrame, catalog: str, months: str | None) -> DataFrame:
+    """Add or replace delivery months in the fact stored in ``catalog``; returns the whole fact.
 
     De-duplication compares all columns, ``source_month`` included, so a
-    month's fact rows depend only on that month's raw rows.  They overwrite
-    the ``source_month=<month>`` folder only (emptying it when the month no
-    longer has rows); other months' files are untouched, and merging the
-    same month again rewrites identical rows.
+    month's fact rows depend only on that month's raw rows.  Each month is a
+    stored table of its own: the new ones are written aside and published
+    together with the other months' untouched files.  A merge that stops
+    midway changes nothing, and merging a month again gives the same rows.
     """
-    (month,) = parse_months(month)
     spark = raw_trips.sparkSession
-    rows = fct_trips(Models(raw_trips.where(F.col("source_month") == month)).stg_trips)
-    rows.drop("source_month").write.mode("overwrite").parquet(f"{fact_path.rstrip('/')}/source_month={month}")
-    return spark.read.schema(rows.schema).parquet(fact_path).select(*rows.columns)
+    run = runs.Run(spark, catalog)
+    run.include(runs.latest_tables(spark, catalog))
+    for month in parse_months(months):
+        run.write(month, fct_trips(Models(raw_trips.where(F.col("source_month") == month)).stg_trips))
+    run.publish()
+    return reduce(DataFrame.unionByName, runs.published_tables(spark, catalog).values())

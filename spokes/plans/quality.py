@@ -88,9 +88,10 @@ def check_unique(t) -> DataFrame:
 
 def check_accepted_values(t) -> DataFrame:
     """Values outside the allowed sets."""
-    return _union(
-        [checks.unexpected_values(getattr(t, table), table, col, ok) for table, col, ok in ACCEPTED]
-    )
+    allowed: dict[str, dict] = {}
+    for table, column, ok in ACCEPTED:
+        allowed.setdefault(table, {})[column] = ok
+    return _union([checks.unexpected_values(getattr(t, table), table, sets) for table, sets in allowed.items()])
 
 
 def check_relationships(t) -> DataFrame:
@@ -180,10 +181,15 @@ def quality_suite(t) -> DataFrame:
     parts.append(nn)
     for table, col in UNIQUE:
         parts.append(_count_as(checks.repeated_values(getattr(t, table), table, col), f"unique:{table}.{col}", table))
-    for table, col, ok in ACCEPTED:
-        parts.append(
-            _count_as(checks.unexpected_values(getattr(t, table), table, col, ok), f"accepted_values:{table}.{col}", table)
+    counts = [
+        F.struct(
+            F.lit(f"accepted_values:{table}.{col}").alias("check_name"),
+            F.lit(table).alias("table_name"),
+            F.count_if((F.col("table_name") == table) & (F.col("column_name") == col)).alias("failures"),
         )
+        for table, col, _ in ACCEPTED
+    ]
+    parts.append(check_accepted_values(t).agg(F.array(*counts).alias("_c")).select(F.inline("_c")))
     for child, col, parent, pcol in RELATIONSHIPS:
         orphans = checks.orphan_keys(getattr(t, child), child, col, getattr(t, parent), pcol)
         parts.append(_sum_as(orphans, "child_rows", f"relationships:{child}.{col}", child))

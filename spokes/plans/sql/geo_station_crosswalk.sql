@@ -10,14 +10,14 @@ review AS (
     JOIN pos p USING (station_key)
 ),
 dist AS (
-    SELECT r.historical_station_id, r.matching_status, s.station_id AS gbfs_station_id,
+    SELECT r.historical_station_id, r.matching_status, s.station_id AS gbfs_station_id, s.station_name AS gbfs_station_name,
            2 * 6371008.8 * asin(least(1, sqrt(sin(radians(s.latitude - r.lat) / 2) ^ 2
                + cos(radians(r.lat)) * cos(radians(s.latitude)) * sin(radians(s.longitude - r.lon) / 2) ^ 2))) AS distance_m
     FROM review r, stg_stations s
     WHERE s.latitude IS NOT NULL AND s.longitude IS NOT NULL
 )
 SELECT d.historical_station_id, d.matching_status, d.gbfs_station_id,
-       (SELECT min(station_name) FROM stg_stations x WHERE x.station_id = d.gbfs_station_id) AS gbfs_station_name,
+       d.gbfs_station_name,
        d.distance_m, d.distance_m <= 100 AS within_100m
 FROM dist d
-QUALIFY row_number() OVER (PARTITION BY historical_station_id ORDER BY distance_m, gbfs_station_id COLLATE "C") = 1
+QUALIFY row_number() OVER (PARTITION BY historical_station_id ORDER BY distance_m, gbfs_station_id COLLATE "C", gbfs_station_name NULLS FIRST) = 1

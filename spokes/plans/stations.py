@@ -20,6 +20,7 @@ from spokes.functions.keys import UNKNOWN_STATION_KEY, UNKNOWN_STATION_NAME
 from spokes.operators import latest_by
 from spokes.operators.components import connected_components
 from spokes.operators.nearest import nearest_target
+from spokes.session import shared_root
 
 MATCHED = "matched"
 UNMATCHED = "unmatched"
@@ -165,12 +166,6 @@ def resolve_candidates(ids: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def match_candidates(obs: DataFrame, stg_stations: DataFrame) -> DataFrame:
-    per_name = sightings_by_name(obs)
-    cands = candidate_pairs(station_aliases(per_name), feed_names(stg_stations))
-    return resolve_candidates(station_ids(per_name), cands)
-
-
 DIM_STATION_COLUMNS = (
     "station_key",
     "historical_station_id",
@@ -187,18 +182,14 @@ DIM_STATION_COLUMNS = (
 )
 
 
-def dim_station(stg: DataFrame, stg_stations: DataFrame) -> DataFrame:
+def dim_station_from(per_name: DataFrame, stg_stations: DataFrame) -> DataFrame:
     """Station dimension: one row per trip station code, plus ``unknown``.
 
-    The latest name comes from the code's sightings; feed attributes are
-    filled only for matched codes (one row per feed row with that ID, so a
-    feed listing an ID twice shows up as a repeated key).
+    ``per_name`` holds the codes' sightings (see :func:`sightings_by_name`);
+    the latest one names the code.  Feed attributes are filled only for
+    matched codes (one row per feed row with that ID, so a feed listing an
+    ID twice shows up as a repeated key).
     """
-    return dim_station_from(sightings_by_name(station_observations(stg)), stg_stations)
-
-
-def dim_station_from(per_name: DataFrame, stg_stations: DataFrame) -> DataFrame:
-    """:func:`dim_station` from pre-aggregated sightings (see :func:`sightings_by_name`)."""
     feed = feed_names(stg_stations)
     resolved = resolve_candidates(
         station_ids(per_name), candidate_pairs(station_aliases(per_name), feed)
@@ -289,6 +280,9 @@ def unmatched_station_demand(fact: DataFrame, dim: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trip_count"),
         F.count("valid_duration_seconds").alias("valid_duration_trip_count"),
     )
+    # One small row per station, stored so that the total needs no second scan of the trips.
+    shared_root(fact.sparkSession)
+    starts = starts.checkpoint()
     known_starts = starts.where(F.col("station_key") != UNKNOWN_STATION_KEY).agg(F.sum("trip_count"))
     return (
         starts.join(status.where(F.col("matching_status").isin(UNMATCHED, AMBIGUOUS)), "station_key")
@@ -332,46 +326,80 @@ def station_alias_clusters(per_name: DataFrame, aliases: DataFrame, candidates:
     )
 
 
-def geo_station_crosswalk(fact: DataFrame, dim: DataFrame, stg_stations: DataFrame) -> DataFrame:
-    """Nearest current feed station for each unmatched or ambiguous code with a position.
+def nearest_feed_stations(fact: DataFrame, codes: DataFrame, stg_stations: DataFrame) -> DataFrame:
+    """Rows of ``codes`` that have a position, each with the feed station nearest to it.
 
-    A code's position is the mean start coordinate of its fact trips.
+    ``codes`` holds one row per ``station_key``.  A code's position is the
+    mean start coordinate of its fact trips.
     """
     positions = (
         fact.where(F.col("start_latitude").isNotNull() & F.col("start_longitude").isNotNull())
         .groupBy(F.col("start_station_key").alias("station_key"))
         .agg(F.avg("start_latitude").alias("lat"), F.avg("start_longitude").alias("lon"))
     )
-    review = (
-        dim.where(F.col("matching_status").isin(UNMATCHED, AMBIGUOUS))
-        .groupBy("station_key")
-        .agg(F.min(ID).alias(ID), F.min("matching_status").alias("matching_status"))
-        .join(positions, "station_key")
-    )
     targets = stg_stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        F.col("station_id").alias("gbfs_station_id"),
+        F.col("station_id").alias("nearest_station_id"),
+        F.col("station_name").alias("nearest_station_name"),
         F.col("latitude").alias("lat"),
         F.col("longitude").alias("lon"),
     )
     near = nearest_target(
-        review.select(F.col("station_key").alias("point_id"), "lat", "lon"),
+        codes.join(positions, "station_key").select("station_key", "lat", "lon"),
         targets,
-        target_id="gbfs_station_id",
+        point_id="station_key",
+        target_id="nearest_station_id",
+        keep=("nearest_station_name",),
+    )
+    return codes.join(near, "station_key")
+
+
+def geo_station_crosswalk(fact: DataFrame, dim: DataFrame, stg_stations: DataFrame) -> DataFrame:
+    """Nearest current feed station for each unmatched or ambiguous code with a position."""
+    review = (
+        dim.where(F.col("matching_status").isin(UNMATCHED, AMBIGUOUS))
+        .groupBy("station_key")
+        .agg(F.min(ID).alias(ID), F.min("matching_status").alias("matching_status"))
     )
-    names = stg_stations.groupBy(F.col("station_id").alias("gbfs_station_id")).agg(
-        F.min("station_name").alias("gbfs_station_name")
+    return nearest_feed_stations(fact, review, stg_stations).select(
+        ID,
+        "matching_status",
+        F.col("nearest_station_id").alias("gbfs_station_id"),
+        F.col("nearest_station_name").alias("gbfs_station_name"),
+        "distance_m",
+        (F.col("distance_m") <= 100).alias("within_100m"),
     )
-    return (
-        review.join(near.withColumnRenamed("point_id", "station_key"), "station_key")
-        .join(names, "gbfs_station_id", "left")
-        .select(
-            ID,
-            "matching_status",
-            "gbfs_station_id",
-            "gbfs_station_name",
-            "distance_m",
-            (F.col("distance_m") <= 100).alias("within_100m"),
+
+
+# Distance limits, in metres, for which a match by position is rated; None is no limit.
+CROSSWALK_LIMITS_M = (25, 50, 100, 200, None)
+
+
+def crosswalk_error_rate(fact: DataFrame, dim: DataFrame, stg_stations: DataFrame) -> DataFrame:
+    """How often the nearest feed station is the wrong one, per distance limit.
+
+    Codes matched by name serve as known answers.  ``coverage`` is the share
+    of them that get a proposal within the limit, ``error_rate`` the share
+    of proposals that name another station; NULL when there are none.
+    """
+    known = dim.where(F.col("matching_status") == MATCHED).select("station_key", "gbfs_station_id").distinct()
+    near = nearest_feed_stations(fact, known, stg_stations)
+    wrong = F.col("nearest_station_id") != F.col("gbfs_station_id")
+    counts = []
+    for limit in CROSSWALK_LIMITS_M:
+        close = F.lit(True) if limit is None else F.col("distance_m") <= limit
+        counts.append(
+            F.struct(
+                F.lit(limit).cast("int").alias("limit_m"),
+                F.count(F.lit(1)).alias("known_stations"),
+                F.count_if(close).alias("proposed_stations"),
+                F.count_if(close & wrong).alias("wrong_stations"),
+            )
         )
+    rated = near.agg(F.array(*counts).alias("limits")).select(F.inline("limits"))
+    return rated.select(
+        "*",
+        F.try_divide("proposed_stations", "known_stations").alias("coverage"),
+        F.try_divide("wrong_stations", "proposed_stations").alias("error_rate"),
     )
 
 

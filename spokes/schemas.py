@@ -52,6 +52,16 @@ RAW_STATIONS = T.StructType(
     ]
 )
 
+# Archives sent again; ``replaces`` names the first archive of the delivery.
+TRIP_REDELIVERIES = T.StructType(
+    [
+        T.StructField("archive_name", T.StringType(), True),
+        T.StructField("received_at", T.TimestampType(), True),
+        T.StructField("replaces", T.StringType(), True),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
 # Staged trip columns (stg_trips), in output order.
 STAGED_TRIP_COLUMNS = (
     "ride_id",
@@ -71,26 +81,6 @@ STAGED_TRIP_COLUMNS = (
     "source_file",
 )
 
-STAGED_TRIPS = T.StructType(
-    [
-        T.StructField("ride_id", T.StringType()),
-        T.StructField("rideable_type", T.StringType()),
-        T.StructField("started_at", T.TimestampNTZType()),
-        T.StructField("ended_at", T.TimestampNTZType()),
-        T.StructField("start_station_name", T.StringType()),
-        T.StructField("start_station_id", T.StringType()),
-        T.StructField("end_station_name", T.StringType()),
-        T.StructField("end_station_id", T.StringType()),
-        T.StructField("start_latitude", T.DoubleType()),
-        T.StructField("start_longitude", T.DoubleType()),
-        T.StructField("end_latitude", T.DoubleType()),
-        T.StructField("end_longitude", T.DoubleType()),
-        T.StructField("member_casual", T.StringType()),
-        T.StructField("source_month", T.StringType()),
-        T.StructField("source_file", T.StringType()),
-    ]
-)
-
 # Trip fact columns (fct_trips), in output order.
 FACT_COLUMNS = (
     "ride_id",

@@ -33,25 +33,19 @@ def write_csv_file(df: DataFrame, path: str) -> None:
 
     Reports are small, already-aggregated results: the ordered rows are
     written by a single task into a private folder, whose one part file is
-    then moved to ``path`` and the private folder removed.
+    then moved to ``path`` and the private folder removed.  An existing file
+    is never replaced.
     """
     spark = df.sparkSession
+    target, fs = _fs_path(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(path)
     staging = f"{path}.writing-{new_token()}"
     df.coalesce(1).write.options(**CSV_OPTIONS).mode("errorifexists").csv(staging)
-    folder, fs = _fs_path(spark, staging)
+    folder, _ = _fs_path(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one CSV part in {staging}, found {len(parts)}")
-    target, _ = _fs_path(spark, path)
-    if fs.exists(target):
-        fs.delete(target, False)
     if not fs.rename(parts[0], target):
         raise RuntimeError(f"could not move report into {path}")
     fs.delete(folder, True)
-
-
-def read_csv_file(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read.options(header="true", multiLine="true", escape='"')
-    if schema:
-        reader = reader.schema(schema)
-    return reader.csv(path)

@@ -8,11 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from spokes.session import new_token, shared_path
 
 
+def partitioned_writer(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """Writer of a full table, with its rows gathered by partition folder.
+
+    Without that, every task would write a small file into every folder;
+    the rebalance still splits a large folder over several tasks.
+    """
+    if not partition_by:
+        return df.write
+    rows = df.hint("rebalance", *[F.col(c) for c in partition_by])
+    return rows.write.partitionBy(*partition_by)
+
+
 def store(
     df: DataFrame,
     name: str,
@@ -27,10 +40,7 @@ def store(
     """
     spark = df.sparkSession
     target = path or shared_path(spark, "tables", name, new_token())
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    partitioned_writer(df, partition_by).parquet(target)
     return read_stored(spark, target, df)
 
 

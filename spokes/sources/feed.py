@@ -27,79 +27,61 @@ BAD_LAST_UPDATED = "bad_last_updated"
 _ENVELOPE = "struct<last_updated:bigint,data:struct<stations:array<string>>>"
 
 
-def _is_single_json_value(text: str | None) -> bool:
-    if text is None:
-        return False
-    try:
-        json.loads(text)
-    except ValueError:
-        return False
-    return True
-
-
-def _single_json_values(bodies: pd.Series) -> pd.Series:
-    return bodies.map(_is_single_json_value).astype(bool)
-
-
-def single_json_value(body: Column) -> Column:
-    """True when the text is exactly one JSON value (nothing before or after it).
-
-    Spark's JSON parsers stop after the first value and ignore trailing text,
-    so this strict test runs in Python as a pandas UDF over Arrow batches;
-    feed documents are few and their number does not grow with the trip data.
-    """
-    return F.pandas_udf(_single_json_values, "boolean")(body)
-
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
-def _type_of(v: Column) -> Column:
-    return F.schema_of_variant(v)
 
-
-def _is_integer_type(t: Column) -> Column:
-    return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | t.rlike(r"^DECIMAL\(\d+,\s*0\)$")
+def check_document(text: str | None) -> tuple[str | None, int | None]:
+    """First failing reason of one feed document (None when valid) and its number of stations."""
+    try:
+        root = json.loads(text or "", parse_constant=_no_constant)
+    except (ValueError, RecursionError):
+        return INVALID_JSON, None
+    if not isinstance(root, dict):
+        return ROOT_NOT_OBJECT, None
+    data = root.get("data")
+    stations = data.get("stations") if isinstance(data, dict) else None
+    if not isinstance(stations, list):
+        return MISSING_STATIONS, None
+    updated = root.get("last_updated")
+    if not all(isinstance(s, dict) for s in stations):
+        return STATION_NOT_OBJECT, len(stations)
+    if updated is not None and type(updated) is not int:
+        return BAD_LAST_UPDATED, len(stations)
+    return None, len(stations)
+
+
+def _check_documents(bodies: pd.Series) -> pd.DataFrame:
+    checked = [check_document(b) for b in bodies]
+    return pd.DataFrame(
+        {
+            "reason": pd.Series([r for r, _ in checked], dtype="object"),
+            "station_count": pd.Series([n for _, n in checked], dtype="Int64"),
+        }
+    )
 
 
 def feed_check(feeds: DataFrame) -> DataFrame:
     """One row per document: ``snapshot_file, valid, reason, station_count``.
 
-    ``reason`` is the first failing test: invalid JSON (blank text included),
-    a root that is not an object, a missing ``data.stations`` array, a station
-    that is not an object, or a ``last_updated`` that is present, not null and
-    not an integer (booleans and text are rejected).  An empty station list is
-    valid.  ``station_count`` is the array length when there is one.
+    ``reason`` is the first failing test: text that is not exactly one JSON
+    value (blank text included), a root that is not an object, a missing
+    ``data.stations`` array, a station that is not an object, or a
+    ``last_updated`` that is present, not null and not an integer (booleans,
+    text and ``1.0`` are rejected).  An empty station list is valid.
+    ``station_count`` is the array length when there is one.
+
+    Spark's JSON functions ignore text after the first value, so each
+    document is parsed once in Python, in Arrow batches; feed documents are
+    few and their number does not grow with the trips.
     """
     ship_package(feeds.sparkSession)
-    doc = feeds.select(
-        "snapshot_file",
-        F.when(single_json_value(F.col("body")), F.try_parse_json("body")).alias("v"),
-    )
-    root_type = _type_of(F.col("v"))
-    stations = F.try_variant_get("v", "$.data.stations", "array<variant>")
-    last_updated = F.try_variant_get("v", "$.last_updated", "variant")
-    lu_type = _type_of(last_updated)
-    is_object = root_type.startswith("OBJECT")
-    bad_station = F.exists(stations, lambda s: ~F.coalesce(_type_of(s).startswith("OBJECT"), F.lit(False)))
-    reason = (
-        F.when(F.col("v").isNull(), F.lit(INVALID_JSON))
-        .when(~is_object, F.lit(ROOT_NOT_OBJECT))
-        .when(stations.isNull(), F.lit(MISSING_STATIONS))
-        .when(bad_station, F.lit(STATION_NOT_OBJECT))
-        .when(
-            last_updated.isNotNull() & (lu_type != "VOID") & ~_is_integer_type(lu_type),
-            F.lit(BAD_LAST_UPDATED),
-        )
-    )
-    return doc.select(
-        "snapshot_file",
-        reason.isNull().alias("valid"),
-        reason.alias("reason"),
-        F.when(F.col("v").isNotNull() & is_object, F.size(stations).cast("long"))
-        .alias("station_count"),
-    ).select(
+    check = F.pandas_udf(_check_documents, "reason string, station_count long")
+    return feeds.select("snapshot_file", check("body").alias("checked")).select(
         "snapshot_file",
-        "valid",
-        "reason",
-        F.when(F.col("station_count") >= 0, F.col("station_count")).alias("station_count"),
+        F.col("checked.reason").isNull().alias("valid"),
+        F.col("checked.reason").alias("reason"),
+        F.col("checked.station_count").alias("station_count"),
     )
 
 

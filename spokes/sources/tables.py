@@ -11,11 +11,13 @@ from spokes import schemas
 RAW_TRIPS = "raw_trips"
 FEED_SNAPSHOTS = "feed_snapshots"
 TRIP_DELIVERIES = "trip_deliveries"
+TRIP_REDELIVERIES = "trip_redeliveries"
 
 _SCHEMAS = {
     RAW_TRIPS: schemas.RAW_TRIPS,
     FEED_SNAPSHOTS: schemas.FEED_SNAPSHOTS,
     TRIP_DELIVERIES: schemas.TRIP_DELIVERIES,
+    TRIP_REDELIVERIES: schemas.TRIP_REDELIVERIES,
 }
 
 
@@ -44,6 +46,11 @@ def trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TRIP_DELIVERIES)
 
 
+def trip_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trip archives sent again later, each naming the one it replaces."""
+    return read_table(spark, data_dir, TRIP_REDELIVERIES)
+
+
 @dataclass(frozen=True)
 class Landed:
     """The landed inputs of one warehouse build."""

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from spokes.operators.components import connected_components
 from spokes.operators.nearest import nearest_target
-from spokes.plans import analytics, feed_history, learning, stations
+from spokes.plans import analytics, feed_history, learning, stations, usage_groups
 from spokes.plans.models import Models
 from spokes.plans.staging import stage_station_objects
 from spokes.sources import tables
@@ -105,7 +107,7 @@ def test_nearest_target_equals_brute_force_including_far_points(spark):
 
     rnd = random.Random(3)
     pts = [(f"p{i}", 41.6 + rnd.random() * 0.5, -87.9 + rnd.random() * 0.5) for i in range(60)]
-    pts += [("far_north", 70.0, -87.7), ("far_west", 41.8, -120.0), ("far_south", -33.9, 151.2), ("date_line", -17.0, 179.995)]
+    pts += [("far_north", 70.0, -87.7), ("far_west", 41.8, -120.0), ("far_south", -33.9, 151.2), ("date_line", -17.0, 179.995), ("misplaced", 4190.0, -87.7), ("wrapped", 41.8, 272.3)]
     tgt = [(f"t{i:03d}", 41.6 + rnd.random() * 0.5, -87.9 + rnd.random() * 0.5) for i in range(40)]
     tgt += [("tie_a", 41.0, -88.0), ("tie_b", 41.0, -88.0), ("across", -17.0, -179.995), ("same_side", -17.0, 179.90)]
     pdf = spark.createDataFrame(pts, "point_id string, lat double, lon double")
@@ -173,17 +175,79 @@ def test_segment_classifier_beats_chance_on_held_out_months(spark, m, scratch):
     assert PipelineModel.load(f"{scratch}/model") is not None
 
 
-def test_demand_forecast_is_seasonal_mean_of_trailing_weeks(m):
-    fc = learning.demand_forecast(m.fct_trips)
-    rows = fc.collect()
-    assert rows
-    hours = sorted({r["forecast_hour"] for r in rows})
-    assert (hours[-1] - hours[0]).total_seconds() <= 167 * 3600
-    total = sum(r["history_trips"] for r in rows)
-    start = hours[0]
-    assert all(r["expected_departures"] == r["history_trips"] / learning.HISTORY_WEEKS for r in rows)
-    assert all(r["forecast_hour"].weekday() == (r["day_of_week"] - 1) % 7 and r["forecast_hour"].hour == r["hour"] for r in rows)
-    assert total > 0 and start.minute == 0
+FACT = "start_station_key string, started_at timestamp_ntz, source_month string"
+
+
+def test_demand_forecast_covers_every_hour_and_weighs_recent_weeks(spark):
+    at = dt.datetime
+    trips = [
+        ("a", at(2025, 6, 9, 8, 30), "202506"),
+        ("a", at(2025, 6, 16, 8, 0), "202506"),
+        ("a", at(2025, 6, 16, 8, 59, 59, 500000), "202506"),
+        ("b", at(2025, 6, 22, 23, 59, 59), "202506"),
+        ("unknown", at(2025, 6, 20, 1), "202506"),
+        ("b", at(2052, 1, 1), "202506"),  # a mistyped year
+    ]
+    fact = spark.createDataFrame(trips, FACT)
+    start = learning.forecast_start(fact)
+    assert start == at(2025, 6, 23)
+    rows = {(r["station_key"], r["forecast_hour"]): r for r in learning.demand_forecast(fact, start).collect()}
+    hours = [start + dt.timedelta(hours=h) for h in range(168)]
+    assert set(rows) == {(s, h) for s in "ab" for h in hours}
+    weight = 0.5 ** (1 / learning.HALF_LIFE_WEEKS)
+    monday = rows["a", at(2025, 6, 23, 8)]
+    assert (monday["day_of_week"], monday["hour"], monday["history_trips"], monday["last_week_trips"]) == (1, 8, 3, 2)
+    assert monday["expected_departures"] == pytest.approx((2 + weight) / (1 + weight))
+    assert rows["b", hours[-1]]["expected_departures"] == 1
+    assert sum(r["history_trips"] for r in rows.values()) == 4
+    assert learning.demand_forecast(fact.limit(0), learning.forecast_start(fact.limit(0))).count() == 0
+
+
+def test_forecast_beats_repeating_the_week_before(m):
+    rows = learning.forecast_backtest(m.fct_trips.checkpoint()).collect()
+    assert [str(r["week_start"]) for r in rows] == ["2025-06-02", "2025-06-09", "2025-06-16", "2025-06-23"]
+    assert all(0 < r["forecast_rmse"] < r["repeat_rmse"] for r in rows)
+    fact = m.fct_trips.where("start_station_key <> 'unknown' and started_at < '2025-06-09'").select("start_station_key", "started_at").toPandas()
+    old = fact[fact.started_at < "2025-06-02"]
+    assert rows[0]["station_hours"] == 168 * old.start_station_key.nunique()
+    assert rows[0]["actual_departures"] == (~fact.index.isin(old.index) & fact.start_station_key.isin(old.start_station_key)).sum()
+
+
+def test_usage_groups(m, spark):
+    got = usage_groups.station_usage_groups(m.fct_trips).join(usage_groups.usage_profiles(m.fct_trips).drop("trip_count"), "station_key").toPandas()
+    profiles = np.array(got["profile"].tolist())
+    assert np.allclose(profiles.sum(axis=1), 1) and set(got["group_id"]) == {0, 1, 2, 3}
+    centres = np.array([profiles[got["group_id"] == g].mean(axis=0) for g in range(4)])
+    distance = np.linalg.norm(profiles[:, None] - centres[None], axis=2)
+    assert (distance[np.arange(len(got)), got["group_id"]] <= distance.min(axis=1) + 1e-6).mean() >= 0.99
+    few = [(s, dt.datetime(2025, 6, 7 + d, 9), "202506") for s, d in (("a", 0), ("b", 0), ("c", 2))]
+    groups = {r["station_key"]: r["group_id"] for r in usage_groups.station_usage_groups(spark.createDataFrame(few, FACT)).collect()}
+    assert groups["a"] == groups["b"] != groups["c"] and set(groups.values()) == {0, 1}
+
+
+def test_trip_attributes_as_of_the_start(spark):
+    at = dt.datetime
+    fact = spark.createDataFrame(
+        [("r1", "k", at(2025, 1, 1)), ("r2", "k", at(2025, 2, 1)), ("r2", "k", at(2025, 2, 1)), ("r3", "k", at(2025, 3, 1)), ("r4", "u", at(2025, 3, 1)), ("r5", None, at(2025, 3, 1))],
+        "ride_id string, start_station_key string, started_at timestamp_ntz",
+    ).withColumn("source_month", F.lit("202501"))
+    dim = spark.createDataFrame([("k", "matched", "f"), ("k", "matched", "f"), ("u", "unmatched", None)], "station_key string, matching_status string, gbfs_station_id string")
+    history = spark.sql(
+        """select 'f' as station_id, * from values
+        ('Old', 10, timestamp'2025-02-01 00:00:00Z', timestamp'2025-03-01 00:00:00Z'),
+        ('New', 12, timestamp'2025-03-01 00:00:00Z', null),
+        ('Twin', 13, timestamp'2025-03-01 00:00:00Z', null) as t(station_name, capacity, valid_from, valid_to)"""
+    )
+    got = sorted(tuple(r)[:1] + tuple(r)[4:] for r in feed_history.trip_station_as_of(fact, dim, history).collect())
+    assert got == [("r1", "f", None, None, 0), ("r2", "f", "Old", 10, 1), ("r2", "f", "Old", 10, 1), ("r3", "f", None, None, 2), ("r4", None, None, None, 0), ("r5", None, None, None, 0)]
+
+
+def test_crosswalk_error_rate(spark):
+    fact = spark.createDataFrame([("a", 41.0, -87.0), ("b", 42.0, -87.0), ("c", None, None)], "start_station_key string, start_latitude double, start_longitude double")
+    dim = spark.createDataFrame([("a", "matched", "f1"), ("b", "matched", "f1"), ("c", "matched", "f2")], "station_key string, matching_status string, gbfs_station_id string")
+    feed = spark.createDataFrame([("f1", "One", 41.0, -87.0), ("f2", "Two", 42.0005, -87.0)], "station_id string, station_name string, latitude double, longitude double")
+    rows = [tuple(r) for r in stations.crosswalk_error_rate(fact, dim, feed).collect()]
+    assert rows == [(25, 2, 1, 0, 0.5, 0.0), (50, 2, 1, 0, 0.5, 0.0), (100, 2, 2, 1, 1.0, 0.5), (200, 2, 2, 1, 1.0, 0.5), (None, 2, 2, 1, 1.0, 0.5)]
 
 
 def test_components_on_a_long_chain(spark):

@@ -60,6 +60,23 @@ def test_stopped_run_stays_invisible(spark, landed, scratch):
     assert runs.latest(spark, wh.raw)["token"] == before
 
 
+def test_readers_keep_the_last_complete_run_wherever_the_next_one_stops(spark, landed, scratch):
+    dl, fd = landed
+    wh = pipeline.Warehouse(scratch)
+    pipeline.ingest_and_build(dl, fd, wh, "202501")
+    before = {name: df.inputFiles() for name, df in pipeline.snapshot(spark, wh).items()}
+    assert set(before) == set(pipeline.STORED)
+    pipeline.ingest(dl, fd, wh, "202502")
+    for table in (None, *pipeline.BUILT_TABLES):
+        if table:
+            pipeline.build_published_raw(spark, wh, stop_after=table)
+        assert {name: df.inputFiles() for name, df in pipeline.snapshot(spark, wh).items()} == before
+    pipeline.build_published_raw(spark, wh)
+    after = pipeline.snapshot(spark, wh)
+    for name in ("raw_trips", "fct_trips"):
+        assert {r[0] for r in after[name].select("source_month").distinct().collect()} == {"202502"}
+
+
 def test_build_publishes_tables_and_views(spark, sf0001, scratch):
     raw = tables.raw_trips(spark, sf0001)
     st = current_station_objects(tables.feed_snapshots(spark, sf0001))
@@ -95,15 +112,14 @@ def test_export_writes_one_csv_per_report_in_order(spark, sf0001, scratch):
 def test_month_merge_matches_full_rebuild_and_is_idempotent(spark, sf0001, scratch):
     raw = tables.raw_trips(spark, sf0001)
     base = ("202501", "202502")
-    fact_path = f"{scratch}/fact"
-    fct_trips(Models(raw.where(F.col("source_month").isin(*base))).stg_trips).write.partitionBy("source_month").parquet(fact_path)
-    untouched = sorted(p for p in __import__("glob").glob(f"{fact_path}/source_month=202501/*"))
-    pipeline.merge_month(raw, fact_path, "202504")
-    merged = pipeline.merge_month(raw, fact_path, "202504")
+    pipeline.merge_months(raw, scratch, ",".join(base))
+    untouched = runs.latest_tables(spark, scratch)["202501"]["path"]
+    pipeline.merge_months(raw, scratch, "202504")
+    merged = pipeline.merge_months(raw, scratch, "202504")
     want = fct_trips(Models(raw.where(F.col("source_month").isin(*base, "202504"))).stg_trips)
     assert rows(merged) == rows(want)
-    assert sorted(__import__("glob").glob(f"{fact_path}/source_month=202501/*")) == untouched
-    replaced = pipeline.merge_month(raw, fact_path, "202502")
+    assert runs.latest_tables(spark, scratch)["202501"]["path"] == untouched
+    replaced = pipeline.merge_months(raw, scratch, "202502")
     assert rows(replaced) == rows(want)
 
 
@@ -131,10 +147,9 @@ def test_end_to_end_stops_at_a_failed_ingest(spark, landed, scratch):
 
 def test_month_merge_empties_a_month_without_rows(spark, sf0001, scratch):
     raw = tables.raw_trips(spark, sf0001)
-    fact_path = f"{scratch}/fact"
-    fct_trips(Models(raw.where(F.col("source_month").isin("202501", "202502"))).stg_trips).write.partitionBy("source_month").parquet(fact_path)
+    pipeline.merge_months(raw, scratch, "202501,202502")
     without = raw.where(F.col("source_month") != "202502")
-    merged = pipeline.merge_month(without, fact_path, "202502")
+    merged = pipeline.merge_months(without, scratch, "202502")
     assert {r["source_month"] for r in merged.select("source_month").distinct().collect()} == {"202501"}
     want = fct_trips(Models(raw.where(F.col("source_month") == "202501")).stg_trips)
     assert rows(merged) == rows(want)

@@ -53,6 +53,21 @@ def reasons(spark, docs):
     return {r["snapshot_file"]: (r["valid"], r["reason"], r["station_count"]) for r in feed_source.feed_check(feed(spark, docs)).collect()}
 
 
+def test_feed_check_takes_json_as_the_standard_defines_it(spark):
+    stations = '"data": {"stations": [{}]}'
+    docs = {
+        "repeated.json": '{"ttl": 1, "ttl": 2, %s}' % stations,
+        "fraction.json": '{"last_updated": 1741000005.0, %s}' % stations,
+        "nan.json": '{"ttl": NaN, %s}' % stations,
+    }
+    got = {r["snapshot_file"]: (r["valid"], r["reason"], r["station_count"]) for r in feed_source.feed_check(feed(spark, docs)).collect()}
+    assert got == {
+        "repeated.json": (True, None, 1),
+        "fraction.json": (False, "bad_last_updated", 1),
+        "nan.json": (False, "invalid_json", None),
+    }
+
+
 def test_feed_check_reasons(spark):
     # Made-up feed documents for the test, most of them deliberately broken.
     got = reasons(
