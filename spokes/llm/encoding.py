@@ -8,12 +8,16 @@ that.  Other tokenizers encode whole texts.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
+# A Spark task has one core; more threads of the library only hold more memory.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 #: Pieces remembered per worker before the memory is started afresh.
 REMEMBERED = 100_000
 
