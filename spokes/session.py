@@ -53,10 +53,18 @@ def new_token() -> str:
 
 _SHIPPED: set[str] = set()
 
+_BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Bytes of rows that a task hands to its Python worker at once.
+_BATCH_BYTES = 4 << 20
+
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
+    Rows go to the workers in batches of a few megabytes, as texts and
+    archives would otherwise be held by the thousand on both sides; a limit
+    that the session names stays.
+
     Jobs that run Python on executors (ZIP reading) call this once per
     application; the package is zipped on the driver and distributed with
     ``SparkContext.addPyFile``, the same mechanism as ``--py-files``.
@@ -64,6 +72,8 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
     from pathlib import Path
 
+    if spark.conf.get(_BATCH_KEY, None) is None:
+        spark.conf.set(_BATCH_KEY, _BATCH_BYTES)
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
