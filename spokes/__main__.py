@@ -1,6 +1,7 @@
 """Command line: run the pipeline or one job.
 
     python -m spokes run --landed DIR --warehouse DIR [--months 202501,202502]
+    python -m spokes reports --warehouse DIR --reports DIR --out DIR
     python -m spokes job NAME --landed DIR [--out PATH] [--format parquet|csv]
     python -m spokes jobs
 
@@ -35,6 +36,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--landed", required=True, help="folder with trip_deliveries and feed_snapshots")
     run.add_argument("--warehouse", required=True, help="warehouse root (shared storage)")
     run.add_argument("--months", default=None, help="comma-separated YYYYMM (default 202501-202503)")
+    own = sub.add_parser("reports", help="run every .sql file of a folder over the published tables")
+    own.add_argument("--warehouse", required=True, help="warehouse root of an earlier run")
+    own.add_argument("--reports", required=True, help="folder with one query per .sql file")
+    own.add_argument("--out", required=True, help="folder for the CSV files")
     job = sub.add_parser("job", help="run one job and write or show its result")
     job.add_argument("name", choices=_job_names())
     job.add_argument("--landed", required=True, help="folder with the landed tables")
@@ -66,6 +71,16 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{r['stage_order']} {r['stage_name']:7s} {r['status']}")
         return 0 if all(r["status"] == "succeeded" for r in stages) else 1
 
+    if args.command == "reports":
+        from spokes.plans import pipeline
+        from spokes.plans.report_files import run_report_files
+
+        stored = pipeline.published(spark, pipeline.Warehouse(args.warehouse))
+        reports = run_report_files(spark, stored, args.reports, args.out).collect()
+        for r in reports:
+            print(f"{r['report_file']} {r['status']} {r['reason'] or ''}".rstrip())
+        return 0 if all(r["status"] == "written" for r in reports) else 1
+
     from spokes import jobs
 
     df = getattr(jobs, args.name)(spark, args.landed)

@@ -276,9 +276,7 @@ def export(tables: Stored, folder: str) -> DataFrame:
     }
     rows = []
     for report, file_name in REPORT_FILES:
-        df = made[report]
-        write_csv_file(df, f"{folder}/{file_name}")
-        rows.append((file_name, spark.read.options(header="true", multiLine="true", escape='"').csv(f"{folder}/{file_name}").count()))
+        rows.append((file_name, write_csv_file(made[report], f"{folder}/{file_name}")))
     return spark.createDataFrame(rows, "file_name string, row_count long")
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from spokes.session import new_token
 
@@ -28,24 +29,29 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def write_csv_file(df: DataFrame, path: str) -> None:
-    """Write ``df`` as exactly one CSV file at ``path``, keeping its row order.
+def write_csv_file(df: DataFrame, path: str) -> int:
+    """Write ``df`` as exactly one CSV file at ``path``, keeping its row order; return its number of rows.
 
     Reports are small, already-aggregated results: the ordered rows are
     written by a single task into a private folder, whose one part file is
-    then moved to ``path`` and the private folder removed.  An existing file
-    is never replaced.
+    then moved to ``path``.  The private folder is removed, also after a
+    failure.  An existing file is never replaced.
     """
     spark = df.sparkSession
     target, fs = _fs_path(spark, path)
     if fs.exists(target):
         raise FileExistsError(path)
     staging = f"{path}.writing-{new_token()}"
-    df.coalesce(1).write.options(**CSV_OPTIONS).mode("errorifexists").csv(staging)
     folder, _ = _fs_path(spark, staging)
-    parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one CSV part in {staging}, found {len(parts)}")
-    if not fs.rename(parts[0], target):
-        raise RuntimeError(f"could not move report into {path}")
-    fs.delete(folder, True)
+    written = Observation()
+    rows = df.coalesce(1).observe(written, F.count(F.lit(1)).alias("rows"))
+    try:
+        rows.write.options(**CSV_OPTIONS).mode("errorifexists").csv(staging)
+        parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one CSV part in {staging}, found {len(parts)}")
+        if not fs.rename(parts[0], target):
+            raise RuntimeError(f"could not move report into {path}")
+    finally:
+        fs.delete(folder, True)
+    return written.get["rows"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from spokes.plans import pipeline, reports
 from spokes.plans.core import fct_trips
 from spokes.plans.models import Models
+from spokes.plans.report_files import run_report_files
 from spokes.sinks import runs
 from spokes.sources import months, tables
 from spokes.sources.feed import current_station_objects
@@ -109,6 +111,31 @@ def test_export_writes_one_csv_per_report_in_order(spark, sf0001, scratch):
     assert set(out) == {"01_station_demand.csv", "02_usage_patterns.csv", "03_bike_mix.csv"}
 
 
+def test_report_files_run_in_order_until_one_fails(spark, sf0001, scratch):
+    raw = tables.raw_trips(spark, sf0001)
+    st = current_station_objects(tables.feed_snapshots(spark, sf0001))
+    stored = pipeline.Stored(raw, st, {t: getattr(Models(raw, st), t) for t in pipeline.BUILT_TABLES})
+    folder, exports = Path(scratch) / "reports", Path(scratch) / "exports"
+    folder.mkdir()
+    assert run_report_files(spark, stored, str(folder), str(exports)).count() == 0
+    # Made-up reports: ordered rows with NULL, no rows, a failure while rows are computed, one never reached.
+    (folder / "1_days.sql").write_text("SELECT * FROM VALUES (2, 'b'), (3, NULL), (1, 'é') AS t(n, name) ORDER BY n DESC;\n")
+    (folder / "2_none.sql").write_text("SELECT date_key FROM dim_date WHERE date_key < 0")
+    (folder / "3_bad.sql").write_text("SELECT raise_error('no such day') FROM dim_date")
+    (folder / "4_late.sql").write_text("SELECT 1 AS one")
+    (folder / "notes.txt").write_text("not a report")
+    got = [tuple(r) for r in run_report_files(spark, stored, str(folder), str(exports)).collect()]
+    assert [r[:3] for r in got] == [
+        ("1_days.sql", "written", 3),
+        ("2_none.sql", "written", 0),
+        ("3_bad.sql", "failed", None),
+        ("4_late.sql", "skipped", None),
+    ]
+    assert "no such day" in got[2][3] and [r[3] for r in got if r[1] != "failed"] == [None] * 3
+    assert sorted(p.name for p in exports.iterdir() if p.name[0] != ".") == ["1_days.csv", "2_none.csv"]
+    assert (exports / "1_days.csv").read_text("utf-8").splitlines() == ["n,name", "3,", "2,b", "1,é"]
+
+
 def test_month_merge_matches_full_rebuild_and_is_idempotent(spark, sf0001, scratch):
     raw = tables.raw_trips(spark, sf0001)
     base = ("202501", "202502")
