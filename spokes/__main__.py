@@ -1,6 +1,6 @@
 """Command line: run the pipeline or one job.
 
-    python -m spokes run --landed DIR --warehouse DIR [--months 202501,202502]
+    python -m spokes run (--landed DIR | --files DIR) --warehouse DIR [--months 202501,202502]
     python -m spokes reports --warehouse DIR --reports DIR --out DIR
     python -m spokes job NAME --landed DIR [--out PATH] [--format parquet|csv]
     python -m spokes jobs
@@ -33,7 +33,9 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="spokes", description="Bike-share trip warehouse on Spark")
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("run", help="ingest, build, check and export")
-    run.add_argument("--landed", required=True, help="folder with trip_deliveries and feed_snapshots")
+    origin = run.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--landed", help="folder with the tables trip_deliveries and feed_snapshots")
+    origin.add_argument("--files", help="folder with delivered ZIP or CSV files and station_information.json")
     run.add_argument("--warehouse", required=True, help="warehouse root (shared storage)")
     run.add_argument("--months", default=None, help="comma-separated YYYYMM (default 202501-202503)")
     own = sub.add_parser("reports", help="run every .sql file of a folder over the published tables")
@@ -59,14 +61,13 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName("spokes").getOrCreate()
     if args.command == "run":
         from spokes.plans import pipeline
-        from spokes.sources import tables
-
-        stages = pipeline.end_to_end(
-            tables.trip_deliveries(spark, args.landed),
-            tables.feed_snapshots(spark, args.landed),
-            pipeline.Warehouse(args.warehouse),
-            args.months,
-        ).collect()
+        from spokes.sources import files, tables
+
+        if args.files:
+            deliveries, feeds = files.delivered_files(spark, args.files)
+        else:
+            deliveries, feeds = tables.trip_deliveries(spark, args.landed), tables.feed_snapshots(spark, args.landed)
+        stages = pipeline.end_to_end(deliveries, feeds, pipeline.Warehouse(args.warehouse), args.months).collect()
         for r in stages:
             print(f"{r['stage_order']} {r['stage_name']:7s} {r['status']}")
         return 0 if all(r["status"] == "succeeded" for r in stages) else 1

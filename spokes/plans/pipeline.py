@@ -126,6 +126,39 @@ def ingest(
         inspection.unpersist()
 
 
+def load_files(deliveries: DataFrame, feeds: DataFrame, warehouse: Warehouse, months: str | None = None) -> DataFrame:
+    """:func:`ingest`, told file by file: ``file_name, source_month, chosen, status, loaded_rows``.
+
+    A refused load logs its reason, loads no row and leaves the earlier raw
+    tables to readers.  An invalid list of months is an error.
+    """
+    spark, chosen = deliveries.sparkSession, parse_months(months)
+    files = archives.inspect_deliveries(deliveries).select(
+        F.col("archive_name").alias("file_name"),
+        "source_month",
+        F.coalesce(F.col("source_month").isin(*chosen), F.lit(False)).alias("chosen"),
+        "status",
+    )
+    feed = feed_check(current_feed(feeds)).select(
+        F.col("snapshot_file").alias("file_name"),
+        F.lit(None).cast("string").alias("source_month"),
+        F.lit(True).alias("chosen"),
+        F.coalesce("reason", F.lit(archives.OK)).alias("status"),
+    )
+    files = files.unionByName(feed)
+    try:
+        ingest(deliveries, feeds, warehouse, months)
+    except (IngestError, MonthSelectionError) as refusal:
+        log.error("load refused: %s", refusal)
+        return files.withColumn("loaded_rows", F.lit(0).cast("long"))
+    raw = runs.published_tables(spark, warehouse.raw)
+    origins = raw[RAW_TRIPS].select(F.col("source_file").alias("file_name")).unionAll(
+        raw[RAW_STATIONS].select("source_snapshot")
+    )
+    loaded = origins.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
+    return files.join(loaded, "file_name", "left").select(files["*"], F.coalesce("n", F.lit(0)).alias("loaded_rows"))
+
+
 def load_counts(trips: DataFrame, stations: DataFrame | None, months: tuple[str, ...]) -> DataFrame:
     """``table_name, source_month, row_count``: trips per month, then stations."""
     spark = trips.sparkSession

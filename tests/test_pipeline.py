@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import zipfile
 from pathlib import Path
 
 import pytest
@@ -12,9 +13,11 @@ from spokes.plans import pipeline, reports
 from spokes.plans.core import fct_trips
 from spokes.plans.models import Models
 from spokes.plans.report_files import run_report_files
+from spokes.schemas import TRIP_COLUMNS
 from spokes.sinks import runs
 from spokes.sources import months, tables
 from spokes.sources.feed import current_station_objects
+from spokes.sources.files import delivered_files
 from tests.compare import normalized
 
 
@@ -111,6 +114,35 @@ def test_export_writes_one_csv_per_report_in_order(spark, sf0001, scratch):
     assert set(out) == {"01_station_demand.csv", "02_usage_patterns.csv", "03_bike_mix.csv"}
 
 
+def _trips_csv(columns, *ride_ids):
+    return "\n".join([",".join(columns), *(",".join(f"{r}-{c}" for c in columns) for r in ride_ids)]) + "\n"
+
+
+def test_a_folder_of_zip_and_csv_files_loads_together_or_not_at_all(spark, scratch):
+    # Made-up deliveries: every value names its ride and column.
+    folder, wh = Path(scratch) / "files", pipeline.Warehouse(f"{scratch}/wh")
+    folder.mkdir()
+    with zipfile.ZipFile(folder / "202501-tripdata.zip", "w") as z:
+        z.writestr("202501-tripdata.csv", _trips_csv(TRIP_COLUMNS, "a", "b"))
+    (folder / "202502-tripdata.csv").write_text(_trips_csv(TRIP_COLUMNS[::-1], "c", "d", "e"))
+    (folder / "202503-tripdata.csv").write_text(_trips_csv(TRIP_COLUMNS[1:], "f"))
+    (folder / "station_information.json").write_text('{"data": {"stations": [{"station_id": "s"}]}}')
+    (folder / "readme.txt").write_text("left alone")
+    load = lambda months: sorted(tuple(r) for r in pipeline.load_files(*delivered_files(spark, str(folder)), wh, months).collect())
+    assert load("202501,202502") == [
+        ("202501-tripdata.zip", "202501", True, "ok", 2),
+        ("202502-tripdata.csv", "202502", True, "ok", 3),
+        ("202503-tripdata.csv", "202503", False, "missing_columns", 0),
+        ("station_information.json", None, True, "ok", 1),
+    ]
+    landed = runs.published_tables(spark, wh.raw)["raw_trips"].where("source_month = '202502'").orderBy("ride_id").first()
+    assert tuple(landed) == (*(f"c-{c}" for c in TRIP_COLUMNS), "202502", "202502-tripdata.csv")
+    before = runs.latest(spark, wh.raw)["token"]
+    for refused in ("202501,202503", "202501,202504"):
+        assert [r[4] for r in load(refused)] == [0, 0, 0, 0]
+    assert runs.latest(spark, wh.raw)["token"] == before
+
+
 def test_report_files_run_in_order_until_one_fails(spark, sf0001, scratch):
     raw = tables.raw_trips(spark, sf0001)
     st = current_station_objects(tables.feed_snapshots(spark, sf0001))
