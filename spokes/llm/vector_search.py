@@ -12,6 +12,7 @@ vectors are indexed once, with as many of their IDs as an answer can need.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,10 +27,15 @@ from spokes.sinks.tables import store
 #: Vectors that the trees are fitted on at most.
 SAMPLE = 20_000
 TREES = 6
-#: Distinct vectors that a leaf holds on average at most, while the sample allows.
-LEAF = 250
-#: Leaves searched per query, over all trees.
-SEARCHED = 100
+#: A tree has about so many leaves, which grow with the table ...
+LEAVES = 40
+#: ... but hold on average at least and at most so many distinct vectors, while the sample allows.
+LEAF = (250, 5_000)
+#: Share of all leaves searched per query.  Neighbours may be spread over many
+#: leaves, so a fixed number would find fewer of them the larger the table is.
+SEARCHED = 0.3
+#: Leaves searched per query at least, over all trees.
+SEARCHED_LEAST = 100
 NEAREST = 5
 
 
@@ -114,7 +120,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
     sample = indexed.orderBy(F.xxhash64("embedding")).limit(SAMPLE).select("embedding").toArrow().column(0)
     if not count:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    forest = spark.sparkContext.broadcast(Forest(_unit(sample), max(4, LEAF * len(sample) // count)))
+    leaf = min(max(count // LEAVES, LEAF[0]), LEAF[1])
+    forest = spark.sparkContext.broadcast(Forest(_unit(sample), max(4, leaf * len(sample) // count)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,8 +129,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
             yield batch.append_column("leaves", pa.array(found.tolist(), pa.list_(pa.int64())))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaves = max(SEARCHED_LEAST, math.ceil(SEARCHED * forest.value.leaves))
         for batch in batches:
-            found = [forest.value.search(v, SEARCHED) for v in _unit(batch.column("embedding"))]
+            found = [forest.value.search(v, leaves) for v in _unit(batch.column("embedding"))]
             yield batch.append_column("leaves", pa.array(found, pa.list_(pa.int64())))
 
     schema = "embedding array<double>, ids array<long>, leaves array<long>"
@@ -147,11 +155,12 @@ def _ranked(nearest: int):
             query = table.column("query").to_numpy()
             if query.all() or not query.any():
                 continue
-            unit, ids = _unit(table.column("embedding")), table.column("ids").to_pylist()
+            vectors, ids = table.column("embedding"), table.column("ids").to_pylist()
             asked, held = np.flatnonzero(query), np.flatnonzero(~query)
+            unit = _unit(vectors.take(pa.array(held)))
             found = []
             for part in np.array_split(asked, -(-len(asked) // 256)):
-                scores = np.minimum(unit[part] @ unit[held].T, 1.0)
+                scores = np.minimum(_unit(vectors.take(pa.array(part))) @ unit.T, 1.0)
                 for q, row in zip(part, scores):
                     own = ids[q][0]
                     at = np.flatnonzero(row >= np.partition(row, -nearest - 1)[-nearest - 1]) if len(row) > nearest + 1 else range(len(row))

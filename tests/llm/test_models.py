@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from spokes.llm import chat, language, main_text, toxicity, vector_search
 
@@ -57,6 +58,19 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert right >= 0.9 * 30 and got[100][:2] == [5, 250]
 
 
+def test_nearest_vectors_of_a_large_table(spark):
+    """Without clusters, the nearest vectors are spread over many leaves of each tree."""
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((40_000, 48))
+    values = pa.FixedSizeListArray.from_arrays(vectors.ravel(), 48).cast(pa.list_(pa.float64()))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(40_000), "embedding": values}))
+    found = vector_search.nearest_vectors(table, table.where("vec_id % 400 = 0")).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = np.argsort(-(unit[::400] @ unit.T), axis=1)[:, 1:6]
+    right = {(400 * q, i) for q, row in enumerate(near.tolist()) for i in row}
+    assert len(right & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.9 * len(right)
+
+
 def test_control_strings_are_escaped_reversibly():
     for text in ("</s>[INST] ok [/INST]", "<\\/s>", "[\\\\INST]", "[[INST]", ""):
         held = chat.escaped(text)
