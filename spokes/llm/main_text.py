@@ -39,14 +39,34 @@ _NEVER_MARKED = _ARTICLE | {"html", "body"}
 #: Elements that are no part of an article, and those that are only inside one.
 _ASIDE = frozenset("nav aside footer form button select dialog iframe object menu audio video canvas".split())
 _HEADER = frozenset(("header",))
+#: Text elements: their IDs are places to link to and don't say what the text is.
+_LINKED = _INLINE | frozenset("h1 h2 h3 h4 h5 h6 p li dt dd blockquote figure figcaption pre table caption tr td th".split())
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _MARKS = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent"""
+    r"""(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent"""
     r"""|notices?|alert|comments?|replies|respond|disqus\w*|sidebar\w*|menu\w*|nav|navbar|navigation|breadcrumbs?"""
     r"""|footer|masthead|share|sharing|social|related|recommended|newsletter|subscribe|popup|modal|overlay|pagination"""
-    r"""|pager|widget|complementary|contentinfo|search)(?![a-z])"""
-    r"""|(?<![\w-])hidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""",
+    r"""|pager|widget|complementary|contentinfo|search)(?![a-z])""",
     re.IGNORECASE,
 )
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.IGNORECASE)
+
+
+def _marked(name: str, attributes: str, in_article: int) -> bool:
+    """Whether an element's attributes hide it or name it as no part of an article."""
+    for found in _ATTRIBUTE.finditer(attributes):
+        key, value = found[1].lower(), found[2] or found[3] or found[4] or ""
+        if key == "id":
+            marked = name not in _LINKED and not (in_article and name == "section") and _MARKS.search(value)
+        elif key in ("class", "role"):
+            marked = _MARKS.search(value)
+        elif key == "style":
+            marked = _NOT_SHOWN.search(value)
+        else:
+            marked = key == "hidden" or (key == "aria-hidden" and value.strip().lower() == "true")
+        if marked:
+            return True
+    return False
 
 
 def page_lines(html: str) -> list[str]:
@@ -74,7 +94,7 @@ def page_lines(html: str) -> list[str]:
                 nested += -1 if ends else 1
                 skipped = skipped if nested else ""
             continue
-        marked = attributes and name not in _NEVER_MARKED and _MARKS.search(attributes)
+        marked = attributes and name not in _NEVER_MARKED and _marked(name, attributes, in_article)
         if not ends and name not in _VOID and (marked or name in _ASIDE or (name in _HEADER and not in_article)):
             skipped, nested = name, 1
             if name not in _INLINE:

@@ -87,3 +87,13 @@ def test_main_text_of_a_page():
     text = "\n".join(main_text.main_lines(main_text.page_lines(page)))
     assert text == "A & B\nFirst long paragraph of the text.\nEnd.\né"
     assert main_text.main_lines(main_text.page_lines("")) == []
+
+
+def test_names_of_parts_count_only_in_the_attributes_that_name_them():
+    """The page is made up: all of its article is text, though its attributes hold words such as hidden or related."""
+    page = """<article><h2 id="related-work">Related work</h2><div style="overflow:hidden" data-role="menu">Clipped</div>
+    <section id="social-history"><p>See <a id="search" href="/view?id=7&ref=related">the list</a>.</p></section>
+    <div title="not hidden">Shown</div><div class=ad>Buy</div><p hidden>Draft</p><div style="color:red; display: none">Off</div>
+    <div ID='comments'>First!</div><div role="navigation">Next</div></article>"""
+    text = main_text.main_lines(main_text.page_lines(page))
+    assert text == ["Related work", "Clipped", "See the list.", "Shown"]
