@@ -2,7 +2,8 @@
 
 Markup is stripped so that every block of text becomes a line; menus, forms,
 scripts and other parts that their tags or names give away become nothing,
-and each part of the page is set off by blank lines.  Text lengths are then
+and each part of the page is set off by blank lines.  What is removed from
+between the paragraphs of one element doesn't part them.  Text lengths are then
 summed over sliding windows of lines.  The text surges where the sum leaves
 zero and dives where it returns, and the stretch that holds the most text is
 the article.
@@ -11,6 +12,7 @@ the article.
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass, field
 from html import unescape
 
 import numpy as np
@@ -39,6 +41,8 @@ _NEVER_MARKED = _ARTICLE | {"html", "body"}
 #: Elements that are no part of an article, and those that are only inside one.
 _ASIDE = frozenset("nav aside footer form button select dialog iframe object menu audio video canvas".split())
 _HEADER = frozenset(("header",))
+#: Elements that divide a page up; a paragraph may also stand in one of its own.
+_BOXES = frozenset(("div", "section"))
 #: Text elements: their IDs are places to link to and don't say what the text is.
 _LINKED = _INLINE | frozenset("h1 h2 h3 h4 h5 h6 p li dt dd blockquote figure figcaption pre table caption tr td th".split())
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
@@ -69,18 +73,34 @@ def _marked(name: str, attributes: str, in_article: int) -> bool:
     return False
 
 
+@dataclass
+class _Part:
+    """Lines between two removed parts of a page, each with the number of the element around it."""
+
+    apart: bool
+    lines: list[str] = field(default_factory=list)
+    boxes: list[int] = field(default_factory=list)
+
+
 def page_lines(html: str) -> list[str]:
     """The page's text, one line per block, with blank lines between its parts."""
-    lines, block = [], []
+    parts, block = [_Part(apart=True)], []
     at, in_article = 0, 0
     skipped, nested = "", 0
+    parents, names, box, opened = [0], [""], 0, dict.fromkeys(_BOXES, 0)
 
     def close() -> None:
         text = " ".join(unescape("".join(block)).split())
         if text:
-            lines.append(text)
+            parts[-1].lines.append(text)
+            parts[-1].boxes.append(box)
         block.clear()
 
+    def set_off(apart: bool) -> None:
+        if parts[-1].lines:
+            parts.append(_Part(apart))
+        parts[-1].apart |= apart
+
     for tag in _TAG.finditer(html):
         if not skipped:
             block.append(html[at : tag.start()])
@@ -99,7 +119,8 @@ def page_lines(html: str) -> list[str]:
             skipped, nested = name, 1
             if name not in _INLINE:
                 close()
-                lines.extend([""] * WINDOW * (not in_article))
+                if not in_article:
+                    set_off(apart=False)
             continue
         if name in _INLINE:
             continue
@@ -109,10 +130,43 @@ def page_lines(html: str) -> list[str]:
         close()
         if name in _ARTICLE:
             in_article = max(0, in_article + (-1 if ends else 1))
-            lines.extend([""] * WINDOW)
+            set_off(apart=True)
+        elif name in _BOXES and not ends:
+            parents.append(box)
+            names.append(name)
+            box = len(parents) - 1
+            opened[name] += 1
+        elif opened.get(name):
+            closed = ""
+            while closed != name:
+                closed, box = names[box], parents[box]
+                opened[closed] -= 1
     if not skipped:
         block.append(html[at:])
     close()
+    return _joined(parts, parents)
+
+
+def _joined(parts: list[_Part], parents: list[int]) -> list[str]:
+    """The lines of all parts, with blank lines between those that share no element.
+
+    A line belongs to the smallest element that holds other lines too, so a
+    paragraph in an element of its own belongs to the one around it.
+    """
+    held = np.bincount([b for part in parts for b in part.boxes], minlength=len(parents)).tolist()
+    for box in range(len(parents) - 1, 0, -1):
+        held[parents[box]] += held[box]
+    home = [0] * len(parents)
+    for box in range(1, len(parents)):
+        home[box] = box if held[box] > 1 else home[parents[box]]
+    lines, before = [], set()
+    for part in parts:
+        homes = {home[b] for b in part.boxes}
+        if part.apart or not homes & before:
+            lines.extend([""] * WINDOW)
+            before = set()
+        before |= homes
+        lines.extend(part.lines)
     return lines
 
 

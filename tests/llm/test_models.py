@@ -97,3 +97,15 @@ def test_names_of_parts_count_only_in_the_attributes_that_name_them():
     <div ID='comments'>First!</div><div role="navigation">Next</div></article>"""
     text = main_text.main_lines(main_text.page_lines(page))
     assert text == ["Related work", "Clipped", "See the list.", "Shown"]
+
+
+def test_adverts_between_paragraphs_do_not_split_a_text():
+    """The pages are made up: their articles stand in plain elements."""
+    advert = '<div class="ad">Buy</div><form>Search</form>'
+    paragraphs = ["<p>One one one</p>", "<div>Two two</div>", "<ul><li>Three</li></ul>", "<div><div>Four</div></div>"]
+    group = "<div><p>Five</p><p>Six</p></div>"
+    article = advert.join([*paragraphs, group + "<p>Seven</p>"])
+    text = ["One one one", "Two two", "Three", "Four", "Five", "Six", "Seven"]
+    other = "<div><p>Other</p><p>part</p></div>"
+    for page in (article, f"<body><div>{other}<nav>Menu</nav><div>{article}</div>{advert}{other}</div></body>"):
+        assert main_text.main_lines(main_text.page_lines(page)) == text
