@@ -28,6 +28,9 @@ WINDOW, STRIDE = 32, 16
 SAMPLE = 1500
 #: Texts of the sample that must hold a word for it to get an embedding.
 KNOWN_FROM = 3
+#: Weight of a toxic text while no passage of it looks toxic: it may be labelled
+#: wrongly, or be of a kind that is still to be learned.
+UNSURE = 0.5
 #: Score from which a document counts as toxic.
 THRESHOLD = 0.3
 
@@ -136,8 +139,8 @@ def train(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray, seed: int =
     worst = np.lib.stride_tricks.sliding_window_view(leaning, WINDOW)[every[1]].max(axis=1)
     while adam.step < _STEPS:
         text, start, highest = _highest(*every, worst)
-        # A toxic text without any passage that looks so is more likely labelled wrongly.
-        text, start = (a[(toxic[text] == 0) | (highest > 0)] for a in (text, start))
+        believed = weight.astype(np.float64)
+        believed[text[(toxic[text] == 1) & (highest <= 0)]] *= UNSURE
         other = rng.choice(len(every[0]), min(len(every[0]), len(text)), replace=False)
         other = other[toxic[every[0][other]] == 0]
         text, start = np.concatenate([text, every[0][other]]), np.concatenate([start, every[1][other]])
@@ -146,7 +149,7 @@ def train(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray, seed: int =
             place = start[part] + np.arange(WINDOW)[:, None]
             mask = place < words.first[1:][text[part]]
             place = np.minimum(place, len(words.hashes) - 1)
-            label, share = toxic[text[part]], weight[text[part]] / weight[text[part]].sum()
+            label, share = toxic[text[part]], believed[text[part]] / believed[text[part]].sum()
             adam.rate = _RATE * (1 - adam.step / _STEPS)
             adam.apply(model.network.gradients(numbers[place], _class_shares(words, place), mask, label, share))
         worst = np.concatenate([model.window_logits(part)[2] for part in parts])

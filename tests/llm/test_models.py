@@ -29,6 +29,18 @@ def test_toxicity_on_texts_it_has_not_seen():
     assert (found[:-1] == labels[400:]).mean() > 0.95 and not found[-1]
 
 
+def test_toxic_texts_without_telling_words_are_learned():
+    """The texts are made up: toxic ones share all known words with the others, but spell new ones in their own way."""
+    rng = random.Random(3)
+    texts, labels, known = [], np.arange(600) % 4 == 0, _prose(rng, "abcdef", 30).split()
+    for toxic in labels:
+        words = rng.sample(known, len(known))
+        words[5:5] = ["".join(rng.choices("uvw" if toxic else "xyz", k=12)) for _ in range(8)]
+        texts.append(" ".join(words).encode())
+    model = toxicity.train(texts[:400], labels[:400].astype(int), np.ones(400))
+    assert ((model.scores(texts[400:]) >= toxicity.THRESHOLD) == labels[400:]).mean() > 0.95
+
+
 def test_language_accuracy_and_texts_without_letters(spark):
     rng = random.Random(3)
     rows = [(i, _prose(rng, ["abcde", "fghij"][i % 2], 30), "xy"[i % 2]) for i in range(200)]
