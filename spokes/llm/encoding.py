@@ -13,13 +13,15 @@ import re
 from array import array
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # A Spark task has one core; more threads of the library only hold more memory.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-#: Pieces remembered per worker before the memory is started afresh.
-REMEMBERED = 100_000
+#: Pieces remembered per worker before the memory is started afresh (about 150 bytes each).
+REMEMBERED = 800_000
 
 #: A lower-case word of ASCII and Latin-1 letters, perhaps with one mark after it.
 _PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([.,]?)")
@@ -49,9 +51,9 @@ class TextEncoder:
         self._by_piece = whole == [i for ids in self._encode(_PROBE.split()) for i in ids]
         self._any_case = self._by_piece and whole == self._encode([_PROBE.lower()])[0]
         self._marks = {m: self._encode([m.decode()])[0] if m else [] for m in (b"", b".", b",")}
+        self._forget()
         self._model = self._any_case and self._agrees("caf\xe9\xe0,".encode())
         self.highest_id = self._tokenizer.get_vocab_size(with_added_tokens=True) - 1
-        self._forget()
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -61,37 +63,48 @@ class TextEncoder:
         self._ids, self._first = array("I"), array("q", [0])
 
     def _plain_ids(self, piece: bytes) -> list[int] | None:
-        """The IDs of a plain word, straight from the tokenizer's model."""
+        """The IDs of a plain word, straight from the tokenizer's model; a word known without its mark is not encoded again."""
         word = _PLAIN.fullmatch(piece)
-        if word:
-            letters = word[1].decode("latin-1").translate(_LETTERS)
-            return [t.id for t in self._tokenizer.model.tokenize(letters)] + self._marks[word[2]]
-        return None
+        if word is None:
+            return None
+        known = self._known.get(word[1]) if word[2] else None
+        if known is not None:
+            return self._ids[self._first[known] : self._first[known + 1]].tolist() + self._marks[word[2]]
+        letters = word[1].decode("latin-1")
+        ids = [t.id for t in self._tokenizer.model.tokenize(letters if letters.isascii() else letters.translate(_LETTERS))]
+        if word[2]:
+            self._remember(word[1], ids)
+        return ids + self._marks[word[2]]
 
     def _agrees(self, piece: bytes) -> bool:
         return self._plain_ids(piece) == self._encode([piece.decode()])[0]
 
-    def _learn(self, pieces: set[bytes]) -> None:
+    def _remember(self, piece: bytes, ids: list[int]) -> None:
+        self._known[piece] = len(self._first) - 1
+        self._ids.extend(ids)
+        self._first.append(len(self._ids))
+
+    def _learn(self, pieces: list[bytes]) -> None:
         rest = []
         for piece in pieces:
             ids = self._plain_ids(piece) if self._model else None
             if ids is None:
                 rest.append(piece)
-                continue
-            self._ids.extend(ids)
-            self._known[piece] = len(self._first) - 1
-            self._first.append(len(self._ids))
+            elif piece not in self._known:
+                self._remember(piece, ids)
         for piece, ids in zip(rest, self._encode([p.decode() for p in rest]) if rest else []):
-            self._ids.extend(ids)
-            self._known[piece] = len(self._first) - 1
-            self._first.append(len(self._ids))
+            self._remember(piece, ids)
 
-    def _pieces(self, text: bytes) -> list[bytes]:
+    def _pieces(self, texts: list[bytes]) -> pa.ListArray:
+        """The pieces between white space of each text, in lower case where that changes nothing."""
+        whole = pa.array(texts, pa.large_binary()).cast(pa.large_string())
         if self._any_case:
-            lower = text.lower()
-            if not any(s in lower for s in self._special):
-                text = lower
-        return text.split()
+            lower = pc.ascii_lower(whole)
+            for name in self._special:
+                named = pc.match_substring(lower, name.decode())
+                lower = pc.if_else(named, whole, lower) if pc.any(named).as_py() else lower
+            whole = lower
+        return pc.ascii_split_whitespace(whole)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All IDs of ``texts`` in order, and how many each text has."""
@@ -99,17 +112,18 @@ class TextEncoder:
             found = self._encode([t.decode() for t in texts])
             counts = np.fromiter(map(len, found), np.int64, len(found))
             return np.fromiter((i for ids in found for i in ids), np.uint32, counts.sum()), counts
-        split = [self._pieces(t) for t in texts]
-        pieces = [p for s in split for p in s]
+        split = self._pieces(texts)
+        pieces = split.flatten().dictionary_encode()
+        distinct = pieces.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > REMEMBERED:
             self._forget()
-        self._learn(set(pieces) - self._known.keys())
-        at = np.fromiter(map(self._known.__getitem__, pieces), np.int64, len(pieces))
-        pool, first = np.array(self._ids, np.uint32), np.array(self._first, np.int64)
+        self._learn([p for p in distinct if p not in self._known])
+        at = np.fromiter(map(self._known.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
+        pool, first = np.frombuffer(self._ids, np.uint32), np.frombuffer(self._first, np.int64)
         sizes = first[at + 1] - first[at]
         upto = np.concatenate([[0], np.cumsum(sizes)])
         ids = pool[np.arange(upto[-1]) + np.repeat(first[at] - upto[:-1], sizes)]
-        ends = np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))
+        ends = split.offsets.to_numpy()[1:] - split.offsets[0].as_py()
         return ids, np.diff(upto[ends], prepend=0)
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:

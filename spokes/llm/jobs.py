@@ -14,6 +14,7 @@ from spokes.llm import (
     main_text,
     mixing,
     near_duplicates,
+    packing,
     repeated_text,
     token_files,
     toxicity,
@@ -47,6 +48,12 @@ def token_index(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return token_files.write_sequences(docs, os.path.join(folder, "word_bpe_49k.json"), end_id=2)
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens and list the pieces of every sequence."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.sequence_pieces(packing.packed_sequences(landed(spark, data_dir, "documents"), file, end_id=2))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passages of which benchmark items, and how much of them."""
     return contamination.contamination(landed(spark, data_dir, "documents"), landed(spark, data_dir, "benchmark"))
