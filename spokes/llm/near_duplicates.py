@@ -112,37 +112,40 @@ def _placed(classes: DataFrame) -> DataFrame:
     steps = F.array(*[F.slice("paths", r * DEPTH + 1, DEPTH) for r in range(RUNS)])
     placed = classes.select("set_id", F.posexplode(steps).alias("run", "steps")).withColumn("leaf", F.col("steps")[0])
     for depth in range(1, DEPTH):
-        crowded = store(_sizes(placed).select(F.col("leaf"), F.lit(True).alias("_split")), "crowded_buckets")
+        crowded = _sizes(placed).where(F.col("classes") > BUCKET).select(F.col("leaf"), F.lit(True).alias("_split"))
         deeper = F.when(F.col("_split"), F.col("steps")[depth]).otherwise(F.col("leaf"))
-        placed = placed.join(crowded, "leaf", "left").select("set_id", "run", "steps", deeper.alias("leaf"))
+        placed = placed.join(store(crowded, "crowded_buckets"), "leaf", "left").select("set_id", "run", "steps", deeper.alias("leaf"))
     return placed.drop("steps")
 
 
 def _sizes(placed: DataFrame) -> DataFrame:
-    """The buckets of more than ``BUCKET`` classes."""
-    return placed.groupBy("leaf").agg(F.count(F.lit(1)).alias("classes")).where(F.col("classes") > BUCKET)
+    return placed.groupBy("leaf").agg(F.count(F.lit(1)).alias("classes"))
 
 
 def _blocks(classes: DataFrame) -> DataFrame:
     """One row per class, run and task that compares its bucket or a part of it.
 
-    A bucket of up to ``BUCKET`` classes is one block, compared with itself.
-    A larger one is dealt into several, and every two blocks are compared in
-    a task of their own: ``leaf, low, high`` name it, ``side`` is the row's
-    own block.  ``leaves`` lists the class's buckets over all runs.
+    Only buckets that several classes share are looked at further; they are
+    found before anything but bucket numbers is moved.  A bucket of up to
+    ``BUCKET`` classes is one block, compared with itself.  A larger one is
+    dealt into several, and every two blocks are compared in a task of their
+    own: ``leaf, low, high`` name it, ``side`` is the row's own block.
+    ``leaves`` lists the class's buckets over all runs, with a number of its
+    own for each bucket that it doesn't share.
     """
     placed = store(_placed(classes), "placed_classes")
-    by_run = F.array_sort(F.collect_list(F.struct("run", "leaf")))
-    leaves = placed.groupBy("set_id").agg(F.transform(by_run, lambda x: x["leaf"]).alias("leaves"))
-    large = store(_sizes(placed).withColumn("_n", F.ceil(F.col("classes") / BUCKET).cast("int")), "large_buckets")
-    known = classes.select("set_id", "doc_id", "copies", "sketch").join(leaves, "set_id")
-    rows = known.select("*", F.posexplode("leaves").alias("run", "leaf")).join(large.drop("classes"), "leaf", "left")
-    n = F.coalesce("_n", F.lit(1))
+    shared = _sizes(placed).where("classes > 1").select("leaf", F.ceil(F.col("classes") / BUCKET).cast("int").alias("n"))
+    met = placed.join(store(shared, "shared_buckets"), "leaf").groupBy("set_id").agg(F.collect_list(F.struct("run", "leaf", "n")).alias("_met"))
+    by_run = F.map_from_entries(F.transform("_met", lambda x: F.struct(x["run"], x["leaf"])))
+    every = F.sequence(F.lit(0), F.lit(RUNS - 1))
+    leaves = F.transform(every, lambda run: F.coalesce(F.try_element_at(by_run, run), F.xxhash64("set_id", run)))
+    known = classes.select("set_id", "doc_id", "copies", "sketch").join(met.withColumn("leaves", leaves), "set_id")
+    rows = known.select("set_id", "doc_id", "copies", "sketch", "leaves", F.inline("_met"))
     return (
-        rows.withColumn("side", F.pmod(F.xxhash64("set_id"), n).cast("int"))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), n - 1)))
+        rows.withColumn("side", F.pmod(F.xxhash64("set_id"), "n").cast("int"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
         .withColumns({"low": F.least("side", "_other"), "high": F.greatest("side", "_other")})
-        .drop("_n", "_other")
+        .drop("n", "_other")
     )
 
 
@@ -255,7 +258,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     blocks = gathered(_blocks(classes), *_TASK)
     found = store(blocks.mapInArrow(_with_candidates, blocks.drop("sketch").schema), "candidates")
     shingles = F.arrow_udf(_shingles, "struct<set_id:binary,tokens:binary>").asNondeterministic()
-    wanted = found.select("doc_id").distinct()
+    # Stored, so that Spark knows its size and need not move all texts while it is small.
+    wanted = store(found.select("doc_id").distinct(), "candidate_documents")
     sets = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
     sets = sets.select("doc_id", shingles("text").alias("s")).select("doc_id", "s.*")
     whole = gathered(found.join(sets, ["doc_id", "set_id"]), *_TASK)
