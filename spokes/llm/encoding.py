@@ -20,11 +20,13 @@ from tokenizers import Tokenizer
 # A Spark task has one core; more threads of the library only hold more memory.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
+#: Bytes of texts that are best encoded together: many of their words are the same.
+ENCODED_BYTES = 2 << 20
 #: Pieces remembered per worker before the memory is started afresh (about 150 bytes each).
-REMEMBERED = 800_000
+REMEMBERED = 700_000
 
-#: A lower-case word of ASCII and Latin-1 letters, perhaps with one mark after it.
-_PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([.,]?)")
+#: A word of small ASCII and any Latin-1 letters, perhaps with marks after it.
+_PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]*)")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -50,9 +52,8 @@ class TextEncoder:
         whole = self._encode([_PROBE])[0]
         self._by_piece = whole == [i for ids in self._encode(_PROBE.split()) for i in ids]
         self._any_case = self._by_piece and whole == self._encode([_PROBE.lower()])[0]
-        self._marks = {m: self._encode([m.decode()])[0] if m else [] for m in (b"", b".", b",")}
         self._forget()
-        self._model = self._any_case and self._agrees("caf\xe9\xe0,".encode())
+        self._model = self._any_case and self._agrees("\xc9caf\xe9\xe0,".encode(), b"word.%%")
         self.highest_id = self._tokenizer.get_vocab_size(with_added_tokens=True) - 1
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
@@ -62,38 +63,44 @@ class TextEncoder:
         self._known: dict[bytes, int] = {}
         self._ids, self._first = array("I"), array("q", [0])
 
-    def _plain_ids(self, piece: bytes) -> list[int] | None:
-        """The IDs of a plain word, straight from the tokenizer's model; a word known without its mark is not encoded again."""
-        word = _PLAIN.fullmatch(piece)
-        if word is None:
-            return None
-        known = self._known.get(word[1]) if word[2] else None
-        if known is not None:
-            return self._ids[self._first[known] : self._first[known + 1]].tolist() + self._marks[word[2]]
-        letters = word[1].decode("latin-1")
-        ids = [t.id for t in self._tokenizer.model.tokenize(letters if letters.isascii() else letters.translate(_LETTERS))]
-        if word[2]:
-            self._remember(word[1], ids)
-        return ids + self._marks[word[2]]
-
-    def _agrees(self, piece: bytes) -> bool:
-        return self._plain_ids(piece) == self._encode([piece.decode()])[0]
-
-    def _remember(self, piece: bytes, ids: list[int]) -> None:
-        self._known[piece] = len(self._first) - 1
+    def _agrees(self, *pieces: bytes) -> bool:
+        """Whether words can go straight to the tokenizer's model."""
+        self._learn_plain(list(pieces))
+        at = [self._known[p] for p in pieces]
+        return [self._ids[self._first[i] : self._first[i + 1]].tolist() for i in at] == self._encode([p.decode() for p in pieces])
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        rest = self._learn_plain(pieces) if self._model else pieces
+        for piece, ids in zip(rest, self._encode([p.decode() for p in rest]) if rest else []):
+            self._remember(piece, ids)
+
+    def _remember(self, piece: bytes, ids: list[int] | array) -> int:
+        """Keep the IDs of a piece; return their number among all pieces."""
+        self._known[piece] = at = len(self._first) - 1
         self._ids.extend(ids)
         self._first.append(len(self._ids))
+        return at
 
-    def _learn(self, pieces: list[bytes]) -> None:
-        rest = []
+    def _learn_plain(self, pieces: list[bytes]) -> list[bytes]:
+        """Learn plain words straight from the tokenizer's model, without and with their marks; return the other pieces."""
+        known, tokenize, rest = self._known, self._tokenizer.model.tokenize, []
         for piece in pieces:
-            ids = self._plain_ids(piece) if self._model else None
-            if ids is None:
+            plain = _PLAIN.fullmatch(piece)
+            if plain is None:
                 rest.append(piece)
-            elif piece not in self._known:
-                self._remember(piece, ids)
-        for piece, ids in zip(rest, self._encode([p.decode() for p in rest]) if rest else []):
-            self._remember(piece, ids)
+                continue
+            word, marks = plain.groups()
+            at = known.get(word)
+            if at is None:
+                letters = word.decode() if word.isascii() else word.decode().lower().encode().decode("latin-1").translate(_LETTERS)
+                at = self._remember(word, [t.id for t in tokenize(letters)])
+            if marks:
+                after = known.get(marks)
+                if after is None:
+                    after = self._remember(marks, self._encode([marks.decode()])[0])
+                ids, first = self._ids, self._first
+                self._remember(piece, ids[first[at] : first[at + 1]] + ids[first[after] : first[after + 1]])
+        return rest
 
     def _pieces(self, texts: list[bytes]) -> pa.ListArray:
         """The pieces between white space of each text, in lower case where that changes nothing."""

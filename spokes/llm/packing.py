@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm.encoding import TextEncoder
+from spokes.llm.encoding import ENCODED_BYTES, TextEncoder
 from spokes.llm.text import slices, texts_of
 from spokes.session import ship_package
 from spokes.sinks.tables import store
@@ -190,7 +190,7 @@ def _pack(definition: str, end_id: int, length: int) -> Callable:
                 yield rows.slice(at, 256)
 
         for batch in batches:
-            for at, texts in slices(texts_of(batch.column("text"))):
+            for at, texts in slices(texts_of(batch.column("text")), ENCODED_BYTES):
                 ids, counts = encoder.encode(texts)
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 held.append((batch.column("doc_id").slice(at, len(texts)), ids, counts + 1))

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokes.llm.encoding import TextEncoder
+from spokes.llm.encoding import ENCODED_BYTES, TextEncoder
 from spokes.llm.text import slices, texts_of
 from spokes.session import new_token, shared_path, ship_package
 from spokes.sinks.tables import store
@@ -101,7 +101,7 @@ def _write_part(definition: str, end_id: int, length: int, folder: str) -> Calla
                     writer = SequenceWriter(files.enter_context(store_at.open_output_stream(target)), ids_type, length)
                     sink = files.enter_context(store_at.open_output_stream(target + DOCUMENTS_SUFFIX))
                     listed = files.enter_context(pa.ipc.new_file(sink, pa.schema([batch.schema.field("doc_id")])))
-                for _, texts in slices(texts_of(batch.column("text"))):
+                for _, texts in slices(texts_of(batch.column("text")), ENCODED_BYTES):
                     ids, counts = encoder.encode(texts)
                     writer.add(np.insert(ids, np.cumsum(counts), end_id), counts + 1)
                 listed.write_batch(batch.select(["doc_id"]))
