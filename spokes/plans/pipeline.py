@@ -12,16 +12,18 @@ or a mix of two.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.plans import marts, quality, reports
 from spokes.plans.core import fct_trips
 from spokes.plans.models import Models
+from spokes.schemas import RAW_TRIP_COLUMNS
 from spokes.session import new_token
 from spokes.sinks import runs
 from spokes.sinks.export import write_csv_file
@@ -33,6 +35,7 @@ log = logging.getLogger(__name__)
 
 RAW_TRIPS = "raw_trips"
 RAW_STATIONS = "raw_stations"
+REJECTED_RECORDS = "rejected_records"
 BUILT_TABLES = (
     "dim_date",
     "dim_station",
@@ -80,6 +83,7 @@ def ingest(
     warehouse: Warehouse,
     months: str | None = None,
     stop_after: str | None = None,
+    plain_csv: bool = False,
 ) -> DataFrame:
     """Load the chosen months and the current feed into a new raw run.
 
@@ -89,6 +93,10 @@ def ingest(
     ``source_month``; both raw tables are published together.  Returns one
     ``trips`` row per chosen month and one ``stations`` row.
 
+    Broken records don't stop the load.  They are published beside the raw
+    tables as ``rejected_records``, if there are any.  With ``plain_csv``,
+    deliveries named ``*.csv`` may be bare CSV files.
+
     ``stop_after`` names a table after which the run stops unpublished, as an
     interrupted run would.
     """
@@ -96,7 +104,7 @@ def ingest(
     chosen = parse_months(months)
     # Prefix tests reach the Parquet scan, so other months' archives are not read.
     picked = deliveries.where(reduce(or_, [F.col("archive_name").startswith(m) for m in chosen]))
-    inspection = archives.inspect_deliveries(picked).cache()
+    inspection = archives.inspect_deliveries(picked, plain_csv).cache()
     try:
         summary = inspection.groupBy("source_month").agg(
             F.count(F.lit(1)).alias("archives"),
@@ -116,7 +124,7 @@ def ingest(
             raise IngestError(f"{CURRENT_FEED} failed its check: {reason}")
 
         run = runs.Run(spark, warehouse.raw)
-        trips = run.write(RAW_TRIPS, archives.archive_trip_rows(picked), ("source_month",))
+        trips = _write_records(run, archives.archive_records(picked, plain_csv), RAW_TRIP_COLUMNS)
         if stop_after == RAW_TRIPS:
             return load_counts(trips, None, chosen)
         stations = run.write(RAW_STATIONS, feed_explode(current_feed(feeds)))
@@ -126,6 +134,35 @@ def ingest(
         inspection.unpersist()
 
 
+def _write_records(run: runs.Run, records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Write the good ``records`` as raw trips and the others as rejected records; return the raw trips.
+
+    Archives are only read again for the others if there are any.
+    """
+    seen = Observation()
+    counted = records.observe(seen, F.count("reason").alias("rejected"))
+    trips = run.write(RAW_TRIPS, counted.where(F.col("reason").isNull()).select(*columns), ("source_month",))
+    if seen.get["rejected"]:
+        run.write(REJECTED_RECORDS, archives.rejected_records(records))
+        log.warning("%d broken records set aside", seen.get["rejected"])
+    return trips
+
+
+def load_records(deliveries: DataFrame, catalog: str) -> DataFrame:
+    """Load every good archive record by record; publish the good records and the rejected ones together.
+
+    Returns one row per data record, as :func:`archives.archive_records` gives them.
+    """
+    run = runs.Run(deliveries.sparkSession, catalog)
+    _write_records(run, archives.archive_records(deliveries), [*RAW_TRIP_COLUMNS, "record_number"])
+    run.publish()
+    stored = runs.published_tables(deliveries.sparkSession, catalog)
+    loaded = stored[RAW_TRIPS].withColumn("reason", F.lit(None).cast("string"))
+    if REJECTED_RECORDS in stored:
+        loaded = loaded.unionByName(stored[REJECTED_RECORDS], allowMissingColumns=True)
+    return loaded
+
+
 def load_files(deliveries: DataFrame, feeds: DataFrame, warehouse: Warehouse, months: str | None = None) -> DataFrame:
     """:func:`ingest`, told file by file: ``file_name, source_month, chosen, status, loaded_rows``.
 
@@ -133,7 +170,7 @@ def load_files(deliveries: DataFrame, feeds: DataFrame, warehouse: Warehouse, mo
     tables to readers.  An invalid list of months is an error.
     """
     spark, chosen = deliveries.sparkSession, parse_months(months)
-    files = archives.inspect_deliveries(deliveries).select(
+    files = archives.inspect_deliveries(deliveries, plain_csv=True).select(
         F.col("archive_name").alias("file_name"),
         "source_month",
         F.coalesce(F.col("source_month").isin(*chosen), F.lit(False)).alias("chosen"),
@@ -147,7 +184,7 @@ def load_files(deliveries: DataFrame, feeds: DataFrame, warehouse: Warehouse, mo
     )
     files = files.unionByName(feed)
     try:
-        ingest(deliveries, feeds, warehouse, months)
+        ingest(deliveries, feeds, warehouse, months, plain_csv=True)
     except (IngestError, MonthSelectionError) as refusal:
         log.error("load refused: %s", refusal)
         return files.withColumn("loaded_rows", F.lit(0).cast("long"))

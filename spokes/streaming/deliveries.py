@@ -1,8 +1,9 @@
 """Loading delivered trip archives as they arrive.
 
-Two streaming queries read the same arriving archives: one appends the rows
-of good archives to the landed trip table (partitioned by delivery month),
-the other appends bad archives with their status to a quarantine table.
+Three streaming queries read the same arriving archives: one appends the rows
+of good archives to the landed trip table (partitioned by delivery month), one
+the records of good archives that can't be used to a table of their own, and
+one appends bad archives with their status to a quarantine table.
 Both use Spark's file sink, whose metadata log commits each micro-batch
 exactly once, and the file source checkpoint remembers which files were
 processed, so every archive is loaded once, also after a restart.
@@ -21,7 +22,10 @@ QUARANTINE_SCHEMA = "archive_name string, source_month string, status string, cs
 
 
 def stream_delivery_ingest(deliveries: DataFrame, landed: str, quarantine: str, checkpoint: str) -> DataFrame:
-    """Run both queries over the available archives; return the landed rows."""
+    """Run all queries over the available archives; return the landed rows.
+
+    Rejected records go to ``<quarantine>_records``.
+    """
     spark = deliveries.sparkSession
     run_available(
         archives.archive_trip_rows(deliveries)
@@ -31,6 +35,13 @@ def stream_delivery_ingest(deliveries: DataFrame, landed: str, quarantine: str,
         .option("checkpointLocation", f"{checkpoint}/rows")
         .option("path", landed)
     )
+    run_available(
+        archives.rejected_records(archives.archive_records(deliveries))
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{checkpoint}/rejected_records")
+        .option("path", f"{quarantine}_records")
+    )
     run_available(
         archives.delivery_check(deliveries)
         .where(F.col("status") != archives.OK)

@@ -240,3 +240,34 @@ def test_archive_with_damaged_data_is_corrupt(spark):
     status = {r["archive_name"]: r["status"] for r in archives.delivery_check(rows).collect()}
     assert status == {"202501-tripdata-a.zip": "ok", "202501-tripdata-b.zip": "corrupt"}
     assert {r["source_file"] for r in archives.archive_trip_rows(rows).collect()} == {"202501-tripdata-a.zip"}
+
+
+def test_broken_records_cost_only_themselves(spark):
+    # Made-up records for the test, some deliberately broken: a Latin-1 letter, a missing and an extra field.
+    def line(i, name="Elm, \"St\""):
+        return ",".join([f"r{i}", "classic_bike", "", "", '"' + name.replace('"', '""') + '"', *[""] * 8]).encode()
+
+    header = ",".join(TRIP_COLUMNS).encode()
+    lines = [header, line(1), line(2, "Caf\xe9").decode().encode("latin-1"), b"", line(3)[:-1], line(4) + b",x", line(5, "two\nlines"), line(6)]
+    late = [header, *[line(i) for i in range(20_000)], b"\xff" + line(0), line(20_000)]
+    archives_ = {"202501-a.zip": zip_bytes({"202501-tripdata.csv": b"\r\n".join(lines)}), "202502-b.zip": zip_bytes({"202502-tripdata.csv": b"\n".join(late)})}
+    rows = deliveries(spark, archives_)
+    assert {r["status"] for r in archives.delivery_check(rows).collect()} == {"ok"}
+    records = archives.archive_records(rows)
+    first = records.where("source_file = '202501-a.zip'").orderBy("record_number").collect()
+    assert [(r["record_number"], r["ride_id"], r["reason"]) for r in first] == [
+        (1, "r1", None), (2, None, "encoding"), (3, None, "field_count"), (4, None, "field_count"), (5, "r5", None), (6, "r6", None)
+    ]
+    assert first[0]["start_station_name"] == 'Elm, "St"' and first[4]["start_station_name"] == "two\nlines"
+    assert archives.rejected_records(records).where("source_month = '202502'").collect() == [("202502", "202502-b.zip", 20_001, "encoding")]
+    assert archives.archive_trip_rows(rows).count() == 3 + 20_001
+
+
+def test_header_with_a_bad_byte_and_plain_csv(spark):
+    # Made-up for the test: an extra column whose name is no UTF-8, and a CSV that is not in a ZIP.
+    content = ",".join(TRIP_COLUMNS).encode() + b",caf\xe9\n" + b"," * 13 + b"\n"
+    rows = deliveries(spark, {"202501-a.zip": zip_bytes({"202501-tripdata.csv": content}), "202501-b.csv": content})
+    assert [r["status"] for r in archives.delivery_check(rows).orderBy("archive_name").collect()] == ["ok", "corrupt"]
+    found = archives.inspect_deliveries(rows, plain_csv=True).orderBy("archive_name").collect()
+    assert [r["status"] for r in found] == ["ok", "ok"]
+    assert archives.archive_trip_rows(rows, plain_csv=True).count() == 2
