@@ -456,7 +456,7 @@ def _build_landed(spark: SparkSession, data_dir: str, job: str) -> tuple[pipelin
 def _stored_landed(spark: SparkSession, data_dir: str, wh: pipeline.Warehouse) -> pipeline.Stored:
     raw_trips = tables.raw_trips(spark, data_dir)
     raw_stations = feed_source.current_station_objects(tables.feed_snapshots(spark, data_dir))
-    return pipeline.Stored(raw_trips, raw_stations, runs.published_tables(spark, wh.built))
+    return pipeline.Stored(raw_trips, raw_stations, runs.published_tables(spark, wh.built), pipeline.row_counts(spark, wh))
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def distinct_staged_trips(stg: DataFrame) -> DataFrame:
     return stg.select(*STAGED_TRIP_COLUMNS).distinct()
 
 
-def _retained():
+def retained():
     return F.col("ride_id").isNotNull() & F.col("started_at").isNotNull()
 
 
@@ -39,7 +39,7 @@ def excluded_trips(stg: DataFrame) -> DataFrame:
     reason = F.when(F.col("ride_id").isNull(), F.lit(MISSING_RIDE_ID)).otherwise(
         F.lit(UNPARSEABLE_START)
     )
-    return dedup.where(~_retained()).select(*STAGED_TRIP_COLUMNS, reason.alias("reason"))
+    return dedup.where(~retained()).select(*STAGED_TRIP_COLUMNS, reason.alias("reason"))
 
 
 def duration_columns(start: str = "started_at", end: str = "ended_at"):
@@ -55,7 +55,7 @@ def duration_columns(start: str = "started_at", end: str = "ended_at"):
 
 def fact_from_distinct(dedup: DataFrame) -> DataFrame:
     """Fact rows from already de-duplicated staged rows."""
-    return dedup.where(_retained()).select(
+    return dedup.where(retained()).select(
         "ride_id",
         "rideable_type",
         "member_casual",

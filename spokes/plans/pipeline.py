@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.plans import marts, quality, reports
-from spokes.plans.core import fct_trips
+from spokes.plans.core import distinct_staged_trips, fact_from_distinct, fct_trips, retained
 from spokes.plans.models import Models
-from spokes.schemas import RAW_TRIP_COLUMNS
+from spokes.schemas import FACT_COLUMNS, RAW_TRIP_COLUMNS
 from spokes.session import new_token
 from spokes.sinks import runs
 from spokes.sinks.export import write_csv_file
@@ -36,6 +36,8 @@ log = logging.getLogger(__name__)
 RAW_TRIPS = "raw_trips"
 RAW_STATIONS = "raw_stations"
 REJECTED_RECORDS = "rejected_records"
+#: What the description of the stored fact calls the row counts taken while it was written.
+ROW_COUNTS = "row_counts"
 BUILT_TABLES = (
     "dim_date",
     "dim_station",
@@ -237,6 +239,7 @@ def build(
     marts aggregate the stored fact instead of recomputing its
     de-duplication.  Staging models become temporary views ``stg_trips`` and
     ``stg_stations``; stored tables are registered under their own names.
+    How many rows the de-duplication left is noted with the fact.
     ``raw_tables`` are the stored raw tables to publish with them.  Nothing
     changes for readers before all tables are complete.  Returns
     ``model_name, materialization, row_count``.
@@ -256,7 +259,11 @@ def build(
         return stored[name]
 
     try:
-        fact = put("fct_trips", fct_trips(m.stg_trips), ("source_month",))
+        counted = Observation()
+        counts = [F.count(F.lit(1)).alias("dedup_rows"), F.count_if(retained()).alias("retained_rows")]
+        trips = fact_from_distinct(distinct_staged_trips(m.stg_trips).observe(counted, *counts))
+        fact = put("fct_trips", trips.select(*FACT_COLUMNS), ("source_month",))
+        run.tables["fct_trips"][ROW_COUNTS] = counted.get
         # Sightings and calendar bounds come from one scan of the trips.
         dates = put("dim_date", m.dim_date_from_endpoints())
         put("dim_station", m.dim_station)
@@ -300,9 +307,15 @@ def model_counts(m: Models, stored: dict[str, DataFrame]) -> DataFrame:
 
 
 class Stored:
-    """Built tables read back by name, plus the raw tables they came from."""
+    """Built tables read back by name, plus the raw tables they came from.
 
-    def __init__(self, raw_trips: DataFrame, raw_stations: DataFrame, built: dict[str, DataFrame]):
+    ``row_counts`` holds the counts taken while the fact was written, if known.
+    """
+
+    def __init__(
+        self, raw_trips: DataFrame, raw_stations: DataFrame, built: dict[str, DataFrame], row_counts: dict[str, int] | None = None
+    ):
+        self.row_counts = row_counts
         self._m = Models(raw_trips, raw_stations)
         self.raw_trips = raw_trips
         self.stg_trips = self._m.stg_trips
@@ -316,7 +329,12 @@ def published(spark: SparkSession, warehouse: Warehouse) -> Stored:
     found = snapshot(spark, warehouse)
     if RAW_TRIPS not in found:
         raise RuntimeError(f"no published warehouse in {warehouse.root}")
-    return Stored(found[RAW_TRIPS], found[RAW_STATIONS], {t: found[t] for t in BUILT_TABLES})
+    return Stored(found[RAW_TRIPS], found[RAW_STATIONS], {t: found[t] for t in BUILT_TABLES}, row_counts(spark, warehouse))
+
+
+def row_counts(spark: SparkSession, warehouse: Warehouse) -> dict[str, int] | None:
+    """The row counts taken while the newest published fact was written."""
+    return runs.latest_tables(spark, warehouse.built).get("fct_trips", {}).get(ROW_COUNTS)
 
 
 def build_published_raw(spark: SparkSession, warehouse: Warehouse, stop_after: str | None = None) -> DataFrame:

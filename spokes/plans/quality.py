@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokes.operators import checks
-from spokes.plans.core import MAX_VALID_SECONDS, distinct_staged_trips
+from spokes.plans.core import MAX_VALID_SECONDS, distinct_staged_trips, retained
 
 # Columns each table declares non-null (21 in all).
 NOT_NULL = (
@@ -123,27 +123,26 @@ def check_duration(t) -> DataFrame:
     return duration_violations(t.fct_trips)
 
 
-def reconciliation_counts(t) -> DataFrame:
+def reconciliation_counts(t, row_counts: dict[str, int] | None = None) -> DataFrame:
     """Raw-to-fact row accounting, always one row.
 
     raw and staged counts, duplicates removed by the exact de-duplication,
-    rows excluded for a missing ride ID or start, and fact rows.
+    rows excluded for a missing ride ID or start, and fact rows.  With
+    ``row_counts``, taken while the fact was written, the raw rows are not
+    de-duplicated again.
     """
     def counted(df: DataFrame, name: str, condition=None) -> DataFrame:
         n = F.count(F.lit(1)) if condition is None else F.count_if(condition)
         return df.agg(n.alias("n")).select(F.lit(name).alias("metric"), "n")
 
-    retained = F.col("ride_id").isNotNull() & F.col("started_at").isNotNull()
-    dedup = distinct_staged_trips(t.stg_trips)
-    metrics = _union(
-        [
-            counted(t.raw_trips, "raw_rows"),
-            counted(t.stg_trips, "staged_rows"),
-            counted(dedup, "dedup_rows"),
-            counted(dedup, "retained_rows", retained),
-            counted(t.fct_trips, "fact_rows"),
-        ]
-    )
+    parts = [counted(t.raw_trips, "raw_rows"), counted(t.stg_trips, "staged_rows"), counted(t.fct_trips, "fact_rows")]
+    if row_counts is None:
+        dedup = distinct_staged_trips(t.stg_trips)
+        parts += [counted(dedup, "dedup_rows"), counted(dedup, "retained_rows", retained())]
+    else:
+        known = [(name, row_counts[name]) for name in ("dedup_rows", "retained_rows")]
+        parts.append(t.raw_trips.sparkSession.createDataFrame(known, "metric string, n long"))
+    metrics = _union(parts)
     names = ["raw_rows", "staged_rows", "dedup_rows", "retained_rows", "fact_rows"]
     # Fold the five one-row counts into one row.
     row = metrics.agg(*[F.max(F.when(F.col("metric") == n, F.col("n"))).cast("long").alias(n) for n in names])
@@ -163,8 +162,18 @@ def reconciliation_counts(t) -> DataFrame:
 
 
 def check_reconciliation(t) -> DataFrame:
-    """The four counts, only when raw rows are not fully accounted for."""
-    r = reconciliation_counts(t)
+    """The four counts, only when raw rows are not fully accounted for.
+
+    Counts taken while the fact was written are used if they add up.  If not,
+    the rows are counted anew: a task that ran twice may have counted twice.
+    """
+    r = reconciliation_counts(t, getattr(t, "row_counts", None))
+    if getattr(t, "row_counts", None) and not r.where("balanced").isEmpty():
+        return _unbalanced(r)
+    return _unbalanced(reconciliation_counts(t))
+
+
+def _unbalanced(r: DataFrame) -> DataFrame:
     return r.where(
         F.col("raw_rows") != F.col("duplicate_rows_removed") + F.col("excluded_rows") + F.col("fact_rows")
     ).select("raw_rows", "duplicate_rows_removed", "excluded_rows", "fact_rows")

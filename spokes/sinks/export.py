@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+import io
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,9 @@ CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
+# Bytes copied at once while parts are joined.
+COPY_BYTES = 4 << 20
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -32,10 +38,10 @@ def _fs_path(spark: SparkSession, path: str):
 def write_csv_file(df: DataFrame, path: str) -> int:
     """Write ``df`` as exactly one CSV file at ``path``, keeping its row order; return its number of rows.
 
-    Reports are small, already-aggregated results: the ordered rows are
-    written by a single task into a private folder, whose one part file is
-    then moved to ``path``.  The private folder is removed, also after a
-    failure.  An existing file is never replaced.
+    All tasks of an ordered result write a part each, into a private folder.
+    The parts, which follow each other in row order, are then copied one
+    after another into the file as a stream of bytes.  The private folder is
+    removed, also after a failure.  An existing file is never replaced.
     """
     spark = df.sparkSession
     target, fs = _fs_path(spark, path)
@@ -43,14 +49,26 @@ def write_csv_file(df: DataFrame, path: str) -> int:
         raise FileExistsError(path)
     staging = f"{path}.writing-{new_token()}"
     folder, _ = _fs_path(spark, staging)
+    joined, _ = _fs_path(spark, f"{staging}/joined")
     written = Observation()
-    rows = df.coalesce(1).observe(written, F.count(F.lit(1)).alias("rows"))
+    rows = df.observe(written, F.count(F.lit(1)).alias("rows"))
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(df.columns)
     try:
-        rows.write.options(**CSV_OPTIONS).mode("errorifexists").csv(staging)
-        parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one CSV part in {staging}, found {len(parts)}")
-        if not fs.rename(parts[0], target):
+        rows.write.options(**CSV_OPTIONS | {"header": "false"}).mode("errorifexists").csv(staging)
+        parts = sorted(str(s.getPath()) for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-"))
+        out = fs.create(joined, False)
+        try:
+            out.write(bytearray(header.getvalue().encode()))
+            for part in parts:
+                stream = fs.open(_fs_path(spark, part)[0])
+                try:
+                    spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, COPY_BYTES, False)
+                finally:
+                    stream.close()
+        finally:
+            out.close()
+        if not fs.rename(joined, target):
             raise RuntimeError(f"could not move report into {path}")
     finally:
         fs.delete(folder, True)
