@@ -23,7 +23,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 #: Bytes of texts that are best encoded together: many of their words are the same.
 ENCODED_BYTES = 2 << 20
 #: Pieces remembered per worker before the memory is started afresh (about 150 bytes each).
-REMEMBERED = 700_000
+REMEMBERED = 450_000
 
 #: A word of small ASCII and any Latin-1 letters, perhaps with marks after it.
 _PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]*)")
