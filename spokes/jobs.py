@@ -291,6 +291,11 @@ def bike_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.bike_mix_by_month(_models(spark, data_dir).fct_trips)
 
 
+def area_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per area and segment, those without a start station included."""
+    return analytics.area_demand(_models(spark, data_dir).fct_trips)
+
+
 def trip_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip distance and speed by segment and bike type."""
     return analytics.trip_distance_profile(_models(spark, data_dir).fct_trips)

@@ -6,7 +6,7 @@ combination; windows run only over already aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokes.functions import haversine_m, month_index, yyyymm
@@ -205,6 +205,31 @@ def bike_mix_by_month(fact: DataFrame) -> DataFrame:
     )
 
 
+def area_demand(fact: DataFrame) -> DataFrame:
+    """Trips per area and segment, those without a start station included.
+
+    An area is a start position rounded to two decimals, the precision of
+    trips without a station.  Trips that lack a coordinate form one area.
+    """
+    placed = F.col("start_latitude").isNotNull() & F.col("start_longitude").isNotNull()
+    areas = {f"area_{c}": F.when(placed, _rounded(F.col(f"start_{c}"))) for c in ("latitude", "longitude")}
+    keys = [*areas, "member_casual"]
+    # One row per station first, so that counting the stations of a busy area stays cheap.
+    stations = fact.withColumns(areas).groupBy(*keys, "start_station_key").agg(F.count(F.lit(1)).alias("n"))
+    unknown = F.col("start_station_key") == UNKNOWN_STATION_KEY
+    demand = stations.groupBy(*keys).agg(
+        F.sum("n").alias("trip_count"),
+        F.coalesce(F.sum(F.when(unknown, F.col("n"))), F.lit(0)).alias("unknown_station_trips"),
+        F.count_if(~unknown).alias("station_count"),
+    )
+    return demand.withColumn("share_of_segment", share_of_group("trip_count", ["member_casual"]))
+
+
+def _rounded(degrees: Column) -> Column:
+    """``degrees`` to two decimals by its decimal digits, halves away from zero; zero has no sign."""
+    return F.round(degrees.cast("string").try_cast("decimal(38,20)"), 2).cast("double")
+
+
 def trip_distance_profile(fact: DataFrame) -> DataFrame:
     """Great-circle trip distance and speed by segment and bike type."""
     coords = ["start_latitude", "start_longitude", "end_latitude", "end_longitude"]

@@ -1,8 +1,8 @@
 """Station-information feed documents: validation and one row per station.
 
 A feed document is ``{"last_updated": epoch, "data": {"stations": [...]}}``.
-Documents are parsed on the executors with Spark's JSON and VARIANT
-functions; the driver only sees the plan.
+Documents are checked on the executors with Python's JSON parser and taken
+apart with Spark's JSON functions; the driver only sees the plan.
 """
 
 from __future__ import annotations

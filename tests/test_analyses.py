@@ -259,3 +259,21 @@ def test_components_on_a_long_chain(spark):
     got = {r["node"]: r["component"] for r in connected_components(nodes, memberships).collect()}
     assert got.pop("alone") == "alone"
     assert set(got.values()) == {"c0000"} and len(got) == 1000
+
+
+def test_area_demand_rounds_by_decimal_digits(spark):
+    columns = "start_latitude double, start_longitude double, member_casual string, start_station_key string"
+    rows = [
+        (41.895, -87.625, "member", "historical:a"),
+        (41.9, -87.63, "member", "unknown"),
+        (41.9, -87.63, "member", "historical:a"),
+        (-0.001, 0.0, "member", "historical:b"),
+        (None, -87.63, "casual", "unknown"),
+        (41.9, None, "casual", "historical:b"),
+    ]
+    got = analytics.area_demand(spark.createDataFrame(rows, columns)).orderBy("member_casual", "area_latitude").collect()
+    assert [tuple(map(str, r)) for r in got] == [
+        ("None", "None", "casual", "2", "1", "1", "1.0"),
+        ("0.0", "0.0", "member", "1", "0", "1", "0.25"),
+        ("41.9", "-87.63", "member", "3", "1", "1", "0.75"),
+    ]
