@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from spokes.llm import chat, language, main_text, toxicity, vector_search
 
@@ -121,3 +122,35 @@ def test_adverts_between_paragraphs_do_not_split_a_text():
     other = "<div><p>Other</p><p>part</p></div>"
     for page in (article, f"<body><div>{other}<nav>Menu</nav><div>{article}</div>{advert}{other}</div></body>"):
         assert main_text.main_lines(main_text.page_lines(page)) == text
+
+
+LONG_TEXT = "A paragraph of an article, which is longer than the lines of menus and notices around it usually are."
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<article><p>First.<p class=ad>Buy<p>Second.<p>Third.</article>", ["First.", "Second.", "Third."]),
+        ("<article><ul><li>One<li class=ad>Buy <b>now<li>Two</ul><p>End.</article>", ["One", "Two", "End."]),
+        ("<article><div class=ad><p>Buy<ul><li>this</ul></p>now</div><p>End.</article>", ["End."]),
+        ("<article><p><span class=ad>Buy</p><p>End.</p></article>", ["End."]),
+        ('<article><p class="share-price">12</p><p class="search-results">Two</p><p class="share-bar">Send</p></article>', ["12", "Two"]),
+        (f'<div class="content has-sidebar"><p>{LONG_TEXT}</div><div class="siteFooter">Foot</div>', [LONG_TEXT]),
+    ],
+)
+def test_removed_parts_end_where_their_element_does(page, text):
+    """The pages are made up."""
+    assert main_text.main_lines(main_text.page_lines(page)) == text
+
+
+def test_text_lengths_part_menus_and_notices_without_telling_names():
+    """The pages are made up: only the lengths of text tell their menus from their articles."""
+    menu = "".join(f'<li><a href="/{i}">Part {i}</a>' for i in range(5))
+    article = f"<h1>Title</h1><p>{LONG_TEXT}<p>See <a href=x>this</a>.<ul><li>milk<li>eggs</ul>"
+    text = ["Title", LONG_TEXT, "See this.", "milk", "eggs"]
+    for page in (
+        f"<ul>{menu}</ul><div>{article}</div><div>© 2024 Example</div>",
+        f"<div><div>Example</div><div><a href=/>Home</a> | <a href=/a>About</a></div><div>{article}</div><ul>{menu}</ul></div>",
+        f"<ul>{menu}</ul>{article}<p>Copyright 2024 Example",
+    ):
+        assert main_text.main_lines(main_text.page_lines(page)) == text
