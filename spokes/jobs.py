@@ -11,8 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.plans import analytics, core, feed_history, learning, pipeline, quality, redeliveries, reports, stations, usage_groups
-from spokes.plans.models import Models
+from spokes.plans import (
+    analytics,
+    core,
+    feed_history,
+    fleet,
+    learning,
+    pipeline,
+    quality,
+    redeliveries,
+    reports,
+    restatements,
+    stations,
+    usage_groups,
+)
+from spokes.plans.models import Models, materialize
 from spokes.schemas import RAW_TRIPS as RAW_TRIPS_SCHEMA
 from spokes.schemas import TRIP_DELIVERIES as TRIP_DELIVERIES_SCHEMA
 from spokes.sinks import runs
@@ -242,6 +255,20 @@ def crosswalk_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.crosswalk_error_rate(m.fct_trips, m.dim_station, m.stg_stations)
 
 
+def crosswalked_stations(spark: SparkSession, data_dir: str, max_error_rate: float = 0.001) -> DataFrame:
+    """Stored station dimension that also takes feed attributes by position.
+
+    The error rate of such matches is measured first, and only distances at
+    which it is at most ``max_error_rate`` count.
+    """
+    m = _models(spark, data_dir)
+    positions = materialize(stations.start_positions(m.fct_trips))
+    rates = stations.crosswalk_error_rate(positions, m.dim_station, m.stg_stations)
+    limit = materialize(stations.acceptable_limit(rates, max_error_rate))
+    crosswalk = stations.geo_station_crosswalk(positions, m.dim_station, m.stg_stations)
+    return store(stations.crosswalked_stations(m.dim_station, crosswalk, m.stg_stations, limit), "crosswalked_stations")
+
+
 def station_usage_groups(spark: SparkSession, data_dir: str, groups: int = 4) -> DataFrame:
     """Start stations grouped by the hours in which they are used."""
     return usage_groups.station_usage_groups(_models(spark, data_dir).fct_trips, groups)
@@ -296,6 +323,11 @@ def area_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.area_demand(_models(spark, data_dir).fct_trips)
 
 
+def fleet_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most bikes of each type on the road at once, day by day."""
+    return fleet.fleet_in_use(_models(spark, data_dir).fct_trips)
+
+
 def trip_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip distance and speed by segment and bike type."""
     return analytics.trip_distance_profile(_models(spark, data_dir).fct_trips)
@@ -411,6 +443,12 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return redeliveries.redelivery_changes(_versions(spark, data_dir))
 
 
+def restated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report figures that resent archives changed, old and new."""
+    feed = feed_source.current_station_objects(tables.feed_snapshots(spark, data_dir))
+    return restatements.restated_reports(_versions(spark, data_dir), feed)
+
+
 # ------------------------------------------------------------ feed history
 
 

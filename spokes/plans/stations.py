@@ -12,7 +12,7 @@ and every later step runs on that small table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokes.functions import normalize_station_name, station_key
@@ -403,6 +403,48 @@ def crosswalk_error_rate(fact: DataFrame, dim: DataFrame, stg_stations: DataFram
     )
 
 
+def start_positions(fact: DataFrame) -> DataFrame:
+    """One row per start station: its mean start coordinates, in the fact's columns."""
+    placed = fact.where(F.col("start_latitude").isNotNull() & F.col("start_longitude").isNotNull())
+    return placed.groupBy("start_station_key").agg(
+        F.avg("start_latitude").alias("start_latitude"), F.avg("start_longitude").alias("start_longitude")
+    )
+
+
+def acceptable_limit(rates: DataFrame, max_error_rate: float) -> DataFrame:
+    """One row, ``limit_m``: the largest distance limit with at most that error rate, NULL if none has."""
+    return rates.where(F.col("error_rate") <= max_error_rate).agg(F.max("limit_m").alias("limit_m"))
+
+
+def crosswalked_stations(dim: DataFrame, crosswalk: DataFrame, stg_stations: DataFrame, limit: DataFrame) -> DataFrame:
+    """The station dimension with feed attributes by name or, within the limit, by position.
+
+    ``crosswalk`` proposes feed stations by position and ``limit`` is the one
+    row of :func:`acceptable_limit`.  Codes that share a feed station stay
+    apart; a feed that lists the proposed station twice gives two rows.
+    """
+    limit_m = limit.scalar()
+    feed = stg_stations.select(
+        F.col("station_id").alias("_id"), F.col("station_name").alias("_name"), F.col("capacity").alias("_capacity")
+    )
+    proposed = crosswalk.where(F.col("distance_m") <= limit_m).select(ID, F.col("gbfs_station_id").alias("_id")).join(feed, "_id")
+    by_name = F.col("matching_status") == MATCHED
+
+    def attribute(name: str, position: str) -> Column:
+        return F.when(by_name, F.col(name)).otherwise(F.col(position)).alias(name)
+
+    return dim.join(proposed, ID, "left").select(
+        "station_key",
+        "historical_station_name",
+        "matching_status",
+        F.when(by_name, F.lit("name")).when(F.col("_id").isNotNull(), F.lit("position")).alias("match_source"),
+        attribute("gbfs_station_id", "_id"),
+        attribute("gbfs_station_name", "_name"),
+        attribute("capacity", "_capacity"),
+        limit_m.alias("limit_m"),
+    )
+
+
 def station_capacity_pressure(net_flow: DataFrame, dim: DataFrame) -> DataFrame:
     """Daily departures, arrivals and net flow per matched feed station, against its capacity.
 

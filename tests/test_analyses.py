@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokes.operators.components import connected_components
 from spokes.operators.nearest import nearest_target
-from spokes.plans import analytics, feed_history, learning, stations, usage_groups
+from spokes.plans import analytics, feed_history, fleet, learning, stations, usage_groups
 from spokes.plans.models import Models
 from spokes.plans.staging import stage_station_objects
 from spokes.sources import tables
@@ -277,3 +277,52 @@ def test_area_demand_rounds_by_decimal_digits(spark):
         ("0.0", "0.0", "member", "1", "0", "1", "0.25"),
         ("41.9", "-87.63", "member", "3", "1", "1", "0.75"),
     ]
+
+
+def test_fleet_in_use_counts_a_ride_once_at_an_instant(spark):
+    at = lambda text: dt.datetime.fromisoformat(f"2025-01-{text}")
+    rows = [
+        ("a", "classic", at("01 23:50:00"), at("02 00:10:00"), True),
+        ("a", "classic", at("01 23:55:00"), at("02 00:20:00"), True),
+        ("b", "classic", at("02 00:20:00"), at("02 01:30:00"), True),
+        ("c", "classic", at("02 01:30:00"), at("03 00:00:00"), True),
+        ("d", "classic", at("02 23:59:59.500"), at("03 00:00:00.250"), True),
+        ("e", None, at("02 10:00:00"), at("02 10:00:01"), True),
+        ("f", "classic", at("02 01:00:00"), at("02 01:00:00"), False),
+    ]
+    columns = "ride_id string, rideable_type string, started_at timestamp_ntz, ended_at timestamp_ntz, duration_is_valid boolean"
+    got = {tuple(r) for r in fleet.fleet_in_use(spark.createDataFrame(rows, columns)).collect()}
+    first, second, third = (dt.date(2025, 1, day) for day in (1, 2, 3))
+    assert got == {
+        (first, "classic", 1, at("01 23:50:00"), 0),
+        (second, "classic", 2, at("02 23:59:59.500"), 1),
+        (third, "classic", 1, at("03 00:00:00"), 1),
+        (second, None, 1, at("02 10:00:00"), 0),
+    }
+
+
+def test_crosswalked_stations_take_positions_within_the_acceptable_limit(spark):
+    dim = spark.createDataFrame(
+        [
+            ("k1", "a", "A", "matched", "f1", "One", 10),
+            ("k2", "b", "B", "unmatched", None, None, None),
+            ("k3", "c", "C", "ambiguous", None, None, None),
+            ("unknown", None, "Unknown", "unknown", None, None, None),
+        ],
+        "station_key string, historical_station_id string, historical_station_name string, matching_status string,"
+        " gbfs_station_id string, gbfs_station_name string, capacity int",
+    )
+    crosswalk = spark.createDataFrame([("b", "f2", 40.0), ("c", "f2", 60.0)], "historical_station_id string, gbfs_station_id string, distance_m double")
+    feed = spark.createDataFrame([("f1", "One", 10), ("f2", "Two", 20), ("f2", "Two again", None)], "station_id string, station_name string, capacity int")
+    rates = spark.createDataFrame([(25, None), (50, 0.0), (100, 0.2), (None, 0.0)], "limit_m int, error_rate double")
+
+    def matches(max_error_rate):
+        limit = stations.acceptable_limit(rates, max_error_rate)
+        rows = stations.crosswalked_stations(dim, crosswalk, feed, limit).collect()
+        return {(r["station_key"], r["match_source"], r["gbfs_station_name"], r["capacity"], r["limit_m"]) for r in rows}
+
+    close = {("k2", "position", "Two", 20), ("k2", "position", "Two again", None)}
+    by_name, unknown = ("k1", "name", "One", 10), ("unknown", None, None, None)
+    assert matches(0.001) == {(*r, 50) for r in close | {by_name, unknown, ("k3", None, None, None)}}
+    assert matches(0.5) == {(*r, 100) for r in close | {by_name, unknown, ("k3", "position", "Two", 20), ("k3", "position", "Two again", None)}}
+    assert matches(-1.0) == {(*r, None) for r in {by_name, unknown, ("k2", None, None, None), ("k3", None, None, None)}}

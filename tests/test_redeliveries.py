@@ -6,9 +6,10 @@ import datetime as dt
 
 import pytest
 
-from spokes.plans import redeliveries
+from spokes.plans import redeliveries, restatements
 from spokes.schemas import TRIP_DELIVERIES, TRIP_REDELIVERIES
-from tests.helpers import ALL_COLUMNS, csv_text, zip_bytes
+from spokes.sources.feed import current_station_objects
+from tests.helpers import ALL_COLUMNS, csv_text, feed, feed_doc, zip_bytes
 
 
 def archive(*rides: tuple[str, str]) -> bytes:
@@ -57,3 +58,30 @@ def test_rows_shared_by_archives_of_a_month(versions):
 def test_changes_between_versions(versions):
     got = sorted(tuple(r)[2:] for r in redeliveries.redelivery_changes(versions).collect())
     assert got == [("R2", "changed", ["member_casual"]), ("R3", "withdrawn", []), ("R4", "added", [])]
+
+
+def test_restated_reports_list_only_changed_figures(spark):
+    """R1 and R2 of members; the resent archive has R3 of a casual rider in place of R2."""
+    at = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
+    delivered = [("202501-a.zip", at, archive(("R1", "member"), ("R2", "member")))]
+    resent = [("202501-a-v2.zip", at + dt.timedelta(days=9), "202501-a.zip", archive(("R1", "member"), ("R3", "casual")))]
+    first = spark.createDataFrame(delivered, TRIP_DELIVERIES)
+    later = spark.createDataFrame(resent, TRIP_REDELIVERIES)
+    stations = current_station_objects(feed(spark, {"station_information.json": feed_doc([])}))
+    restated = lambda resends: restatements.restated_reports(redeliveries.Versions.of(first, resends), stations)
+    assert {tuple(r) for r in restated(later).collect()} == {
+        ("report_station_demand", "unknown|member", "trip_count", 2, 1),
+        ("report_station_demand", "unknown|member", "segment_trip_count", 2, 1),
+        ("report_station_demand", "unknown|casual", "trip_count", None, 1),
+        ("report_station_demand", "unknown|casual", "segment_trip_count", None, 1),
+        ("report_station_demand", "unknown|casual", "valid_duration_trip_count", None, 0),
+        ("report_station_demand", "unknown|casual", "unknown_trip_share", None, 1),
+        ("report_usage_patterns", "4|3|member", "trip_count", 2, 1),
+        ("report_usage_patterns", "4|3|casual", "trip_count", None, 1),
+        ("report_usage_patterns", "4|3|casual", "valid_duration_trip_count", None, 0),
+        ("report_bike_mix", "|member", "trip_count", 2, 1),
+        ("report_bike_mix", "|casual", "trip_count", None, 1),
+        ("report_bike_mix", "|casual", "valid_duration_trip_count", None, 0),
+        ("report_bike_mix", "|casual", "trip_share_within_segment", None, 1),
+    }
+    assert restated(later.limit(0)).count() == 0
