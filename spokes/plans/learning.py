@@ -70,11 +70,15 @@ def labelled(fact: DataFrame) -> DataFrame:
 
 
 def fit_segment_classifier(fact: DataFrame, model_path: str) -> PipelineModel:
-    """Train on the training months only and store the fitted model."""
+    """Train on the training months only, store the fitted model and return it as stored.
+
+    A model just fitted also holds its training summary, and with it the
+    session, which cannot be sent to tasks once the session has observed
+    metrics.  The stored model has the same coefficients and no summary.
+    """
     train = labelled(fact).where(_between(F.col("source_month"), TRAIN_MONTHS))
-    model = classifier_pipeline().fit(train)
-    model.save(model_path)
-    return model
+    classifier_pipeline().fit(train).save(model_path)
+    return PipelineModel.load(model_path)
 
 
 def score_segments(fact: DataFrame, model: PipelineModel) -> DataFrame:

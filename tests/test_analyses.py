@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from spokes.operators.components import connected_components
@@ -175,6 +176,28 @@ def test_segment_classifier_beats_chance_on_held_out_months(spark, m, scratch):
     assert PipelineModel.load(f"{scratch}/model") is not None
 
 
+def test_segment_classifier_scores_after_the_session_observed_metrics(spark, scratch):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    fact = spark.range(40).selectExpr(
+        "cast(id as string) ride_id",
+        "if(id < 30, '202501', '202504') source_month",
+        "if(id % 2 = 0, 'member', 'casual') member_casual",
+        "if(id % 2 = 0, 300L, 3000L) valid_duration_seconds",
+        "'classic_bike' rideable_type",
+        "timestamp_ntz'2025-01-06 08:00:00' started_at",
+        "'a' start_station_key",
+        "'b' end_station_key",
+        "41.9D start_latitude",
+        "-87.6D start_longitude",
+        "41.8D end_latitude",
+        "-87.6D end_longitude",
+    )
+    scored = learning.segment_classifier(fact, f"{scratch}/model").collect()
+    assert {int(r["ride_id"]): r["predicted_segment"] for r in scored} == {i: "casual" if i % 2 else "member" for i in range(30, 40)}
+
+
 FACT = "start_station_key string, started_at timestamp_ntz, source_month string"
 
 
