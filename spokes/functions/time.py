@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 # English day names, Sunday first (index 0 = Sunday ... 6 = Saturday).
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
+# Seconds from 0000-01-01 to 1970-01-01, both at midnight.
+_YEAR_0_TO_1970 = 62_167_219_200
+
 
 def epoch_second(ts: Column) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 of a wall-clock time (floored)."""
-    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
-    return (
-        days * 86400
-        + F.hour(ts).cast("long") * 3600
-        + F.minute(ts).cast("long") * 60
-        + F.second(ts).cast("long")
-    )
+    """Whole seconds since 1970-01-01 00:00:00 of a wall-clock time from year 0 on (floored).
+
+    ``ts`` is named once, as durations are used several times in one filter.
+    """
+    since_year_0 = ts - F.lit("0000-01-01").cast("timestamp_ntz")
+    return since_year_0.cast("interval second").cast("long") - _YEAR_0_TO_1970
 
 
 def seconds_between(start: Column, end: Column) -> Column:

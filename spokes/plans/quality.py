@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokes.operators import checks
@@ -71,6 +71,9 @@ GRAINS = (
     ("mart_usage_patterns", ("day_of_week", "start_hour", "member_casual")),
 )
 
+# The columns that the duration rule compares.
+DURATION = ("duration_seconds", "valid_duration_seconds", "duration_is_valid")
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -109,14 +112,23 @@ def check_grain(t) -> DataFrame:
     return _union([checks.repeated_grain(getattr(t, table), table, keys) for table, keys in GRAINS])
 
 
-def duration_violations(fact: DataFrame) -> DataFrame:
-    """Fact rows whose flag and masked duration disagree with the validity rule."""
-    d, v, ok = F.col("duration_seconds"), F.col("valid_duration_seconds"), F.col("duration_is_valid")
+def _breaks_duration_rule(r: Column) -> Column:
+    d, v, ok = (r[c] for c in DURATION)
     in_range = (d > 0) & (d <= MAX_VALID_SECONDS)
     bad_true = v.isNull() | d.isNull() | (d <= 0) | (d > MAX_VALID_SECONDS) | (v != d)
     bad_false = v.isNotNull() | in_range
-    bad = ok.isNull() | (ok & F.coalesce(bad_true, F.lit(True))) | (~ok & F.coalesce(bad_false, F.lit(False)))
-    return fact.where(bad).select("ride_id", "duration_seconds", "valid_duration_seconds", "duration_is_valid")
+    return ok.isNull() | (ok & F.coalesce(bad_true, F.lit(True))) | (~ok & F.coalesce(bad_false, F.lit(False)))
+
+
+def duration_violations(fact: DataFrame) -> DataFrame:
+    """Fact rows whose flag and masked duration disagree with the validity rule.
+
+    The rule is given the three columns as one value.  It names them some
+    twenty times, and a fact that is not stored would compute the duration
+    for each.
+    """
+    bad = F.exists(F.array(F.struct(*DURATION)), _breaks_duration_rule)
+    return fact.where(bad).select("ride_id", *DURATION)
 
 
 def check_duration(t) -> DataFrame:
