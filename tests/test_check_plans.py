@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from spokes import jobs
 from spokes.plans import quality
 
@@ -27,3 +29,10 @@ def test_duration_rule_finds_every_kind_of_violation(spark):
 def test_duration_check_parses_each_time_once(spark, sf0001):
     plan = jobs.check_duration(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") == 2
+
+
+@pytest.mark.parametrize("check", ["check_not_null", "check_relationships", "check_grain"])
+def test_checks_read_the_stored_fact(spark, sf0001, check):
+    files = getattr(jobs, check)(spark, sf0001).inputFiles()
+    assert any("/fct_trips/" in f for f in files)
+    assert not any("raw_trips" in f for f in files)
