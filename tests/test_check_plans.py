@@ -31,7 +31,7 @@ def test_duration_check_parses_each_time_once(spark, sf0001):
     assert plan.count("RLIKE") == 2
 
 
-@pytest.mark.parametrize("check", ["check_not_null", "check_relationships", "check_grain"])
+@pytest.mark.parametrize("check", ["check_not_null", "check_unique", "check_relationships", "check_grain"])
 def test_checks_read_the_stored_fact(spark, sf0001, check):
     files = getattr(jobs, check)(spark, sf0001).inputFiles()
     assert any("/fct_trips/" in f for f in files)
