@@ -32,7 +32,9 @@ def test_duration_check_parses_each_time_once(spark, sf0001):
 
 
 @pytest.mark.parametrize("check", ["check_not_null", "check_unique", "check_relationships", "check_grain"])
-def test_checks_read_the_stored_fact(spark, sf0001, check):
+def test_checks_read_the_stored_fact(spark, sf0001, check, monkeypatch):
+    stored, store = [], jobs.store
+    monkeypatch.setattr(jobs, "store", lambda df, name, *rest: stored.append(name) or store(df, name, *rest))
     files = getattr(jobs, check)(spark, sf0001).inputFiles()
-    assert any("/fct_trips/" in f for f in files)
+    assert stored == ["fct_trips"]
     assert not any("raw_trips" in f for f in files)
